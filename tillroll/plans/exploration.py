@@ -128,13 +128,15 @@ def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COUNTRY_COUNTS_SQL = "SELECT Country, count(*) AS cnt_row FROM retail_lines GROUP BY Country"
 
-_BY_SIZE = [F.col("cnt_row").desc(), F.col("Country").asc_nulls_last()]
+
+def _by_size():
+    return [F.col("cnt_row").desc(), F.col("Country").asc_nulls_last()]
 
 
 def country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked 1, 2, 3, ... by line count, ties by name (nulls last)."""
     counts = count_by(retail_lines(spark, data_dir), "Country")
-    return row_number(counts, _BY_SIZE, "rank").select("rank", "Country", "cnt_row").orderBy("rank")
+    return row_number(counts, _by_size(), "rank").select("rank", "Country", "cnt_row").orderBy("rank")
 
 
 COUNTRY_RANKING_SQL = """
@@ -145,7 +147,7 @@ FROM (SELECT Country, count(*) AS cnt_row FROM retail_lines GROUP BY Country) OR
 
 def top_countries(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` countries with the most lines, in that order."""
-    return top_k(count_by(retail_lines(spark, data_dir), "Country"), _BY_SIZE, k)
+    return top_k(count_by(retail_lines(spark, data_dir), "Country"), _by_size(), k)
 
 
 TOP_COUNTRIES_SQL = """
