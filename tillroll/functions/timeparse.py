@@ -1,7 +1,7 @@
 """Parse invoice time text into ``timestamp_ntz`` without a time-zone shift.
 
-Each form is first matched by a regular expression and its fields are then assembled with
-``try_make_timestamp_ntz``, so an invalid calendar value (31/02, hour 25) gives null instead of
+Each form is first matched by a regular expression; its digit runs are then read in one pass
+and assembled with ``try_make_timestamp_ntz``, so an invalid calendar value (31/02, hour 25) gives null instead of
 failing the job, and no formatter leniency (three-digit days, stray text) slips through.
 """
 
@@ -26,36 +26,41 @@ def strip_blanks(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def _int(s: Column) -> Column:
-    return F.nullif(s, F.lit("")).try_cast("int")
+def _make(n: Column, order: tuple[int, ...]) -> Column:
+    year, month, day, hour, minute, second = (F.get(n, i).try_cast("int") for i in order)
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute,
+                                    F.coalesce(second, F.lit(0)).cast("decimal(8,6)"))
 
 
-def parse_day_first(c) -> Column:
-    """Day-first invoice time text to ``timestamp_ntz``; anything else gives null."""
+def _parse(c, forms: list[tuple[str, tuple[int, ...]]]) -> Column:
+    """First form whose pattern matches, built from the text's digit runs in the given order.
+
+    The trimmed text and its digit runs are bound once through a one-element ``transform``, so a
+    filter that Catalyst pushes below a projection (where no common-subexpression elimination
+    runs) still scans the text only once per form.
+    """
     s = strip_blanks(c)
+    packed = F.array(F.struct(s.alias("s"), F.regexp_extract_all(s, F.lit("[0-9]+"), 0).alias("n")))
 
-    def g(i):
-        return F.regexp_extract(s, DAY_FIRST_PATTERN, i)
+    def build(x: Column) -> Column:
+        outs = [F.when(x["s"].rlike(pattern), _make(x["n"], order)) for pattern, order in forms]
+        return F.coalesce(*outs) if len(outs) > 1 else outs[0]
 
-    built = F.try_make_timestamp_ntz(
-        _int(g(3)), _int(g(2)), _int(g(1)), _int(g(4)), _int(g(5)),
-        F.coalesce(_int(g(6)), F.lit(0)).cast("decimal(8,6)"),
-    )
-    return F.when(s.rlike(DAY_FIRST_PATTERN), built).cast("timestamp_ntz")
+    return F.get(F.transform(packed, build), 0).cast("timestamp_ntz")
 
 
-def parse_iso_time(c) -> Column:
-    """ISO invoice time text (space with seconds, or ``T`` with optional seconds) to ``timestamp_ntz``."""
-    s = strip_blanks(c)
+DAY_FIRST = (DAY_FIRST_PATTERN, (2, 1, 0, 3, 4, 5))
+ISO = (ISO_PATTERN, (0, 1, 2, 3, 4, 5))
 
-    def g(i):
-        return F.regexp_extract(s, ISO_PATTERN, i)
 
-    hour = F.coalesce(_int(g(4)), _int(g(7)))
-    minute = F.coalesce(_int(g(5)), _int(g(8)))
-    sec = F.coalesce(_int(g(6)), _int(g(9)), F.lit(0))
-    built = F.try_make_timestamp_ntz(_int(g(1)), _int(g(2)), _int(g(3)), hour, minute, sec.cast("decimal(8,6)"))
-    return F.when(s.rlike(ISO_PATTERN), built).cast("timestamp_ntz")
+def parse_day_first(c) -> Column:
+    """Day-first invoice time text to ``timestamp_ntz``; anything else gives null."""
+    return _parse(c, [DAY_FIRST])
+
+
+def parse_iso_time(c) -> Column:
+    """ISO invoice time text (space with seconds, or ``T`` with optional seconds) to ``timestamp_ntz``."""
+    return _parse(c, [ISO])
 
 
 def parse_any_time(c) -> Column:
@@ -63,7 +68,7 @@ def parse_any_time(c) -> Column:
 
     Typed input (``timestamp_ntz``) should bypass this function; text that fits no form is null.
     """
-    return F.coalesce(parse_iso_time(c), parse_day_first(c))
+    return _parse(c, [ISO, DAY_FIRST])
 
 
 def time_shape(c) -> Column:

@@ -40,7 +40,7 @@ FROM retail_lines GROUP BY InvoiceNo
 
 def customer_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer with valid sales: invoices, lines, units, sterling value, first and last purchase."""
-    lines = retail_lines(spark, data_dir).where(is_valid_sale() & F.col("CustomerID").isNotNull())
+    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale() & F.col("CustomerID").isNotNull())
     t = parse_day_first("InvoiceDate")
     return lines.groupBy("CustomerID").agg(
         F.count_distinct("InvoiceNo").alias("invoices"),
@@ -53,7 +53,7 @@ def customer_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sales per repaired country and calendar month."""
-    lines = retail_lines(spark, data_dir).where(is_valid_sale())
+    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale())
     month = F.trunc(F.to_date(parse_day_first("InvoiceDate")), "month")
     return lines.groupBy(fix_country("Country").alias("Country"), month.alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -123,7 +123,7 @@ def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale dates with sales but no rate, with their ISO weekday and line count."""
-    lines = retail_lines(spark, data_dir)
+    lines = retail_lines(spark, data_dir, spread_rows=True)
     days = (lines.select(sale_day().alias("date")).where(F.col("date").isNotNull())
             .groupBy("date").agg(F.count(F.lit(1)).alias("lines")))
     r = broadcast_if_small(daily_rates(spark, data_dir).select("date"))
@@ -137,7 +137,7 @@ def daily_thb_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     The rate is constant within a date, so lines are summed per date first and only those
     per-date sums meet the rate table.
     """
-    lines = retail_lines(spark, data_dir).where(is_valid_sale())
+    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale())
     per_day = lines.groupBy(sale_day().alias("date")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("gbp"))
@@ -149,7 +149,7 @@ def daily_thb_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers_thb(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest baht value of valid sales, ranked."""
-    lines = retail_lines(spark, data_dir).where(is_valid_sale() & F.col("CustomerID").isNotNull())
+    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale() & F.col("CustomerID").isNotNull())
     r = broadcast_if_small(daily_rates(spark, data_dir))
     priced = lines.select("CustomerID", "Quantity", "UnitPrice", sale_day().alias("date")).join(r, "date", "left")
     per_customer = priced.groupBy("CustomerID").agg(
@@ -162,12 +162,12 @@ def top_customers_thb(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line joined to its day's rate, with the unit price in baht."""
-    return converted_sales(retail_lines(spark, data_dir), rate_payloads(spark, data_dir))
+    return converted_sales(retail_lines(spark, data_dir, spread_rows=True), rate_payloads(spark, data_dir))
 
 
 def convert_currency_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line priced with the latest rate on or before its sale date."""
-    lines = retail_lines(spark, data_dir)
+    lines = retail_lines(spark, data_dir, spread_rows=True)
     ts = parse_any_time("InvoiceDate")
     staged = lines.select(*SALES_COLUMNS, ts.alias("InvoiceTimestamp"))
     out = currency.convert_currency_asof(staged, daily_rates(spark, data_dir), F.to_date(F.col("InvoiceTimestamp")))

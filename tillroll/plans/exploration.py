@@ -244,7 +244,7 @@ def parse_time_any(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes of the time text (digits as 9) with their row counts and how many parse day first."""
-    lines = retail_lines(spark, data_dir)
+    lines = retail_lines(spark, data_dir, spread_rows=True)
     return (lines.groupBy(time_shape("InvoiceDate").alias("shape"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(parse_day_first("InvoiceDate").isNotNull()).alias("parsed")))
@@ -255,7 +255,7 @@ SALES_VIEW = "sales"
 
 def register_sales_view(spark: SparkSession, data_dir: str, name: str = SALES_VIEW) -> str:
     """Register the repaired sales (no rows dropped) as a temporary view and return its name."""
-    sales_view(retail_lines(spark, data_dir)).createOrReplaceTempView(name)
+    sales_view(retail_lines(spark, data_dir, spread_rows=True)).createOrReplaceTempView(name)
     return name
 
 

@@ -70,7 +70,7 @@ def run_retail_etl(lines: DataFrame, payloads: DataFrame, output_path: str, stag
 
 def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales lines staged with the full invoice time and its calendar date."""
-    return ingest_sales_to(retail_lines(spark, data_dir), f"{run_dir(spark, 'ingest_sales')}/sales")
+    return ingest_sales_to(retail_lines(spark, data_dir, spread_rows=True), f"{run_dir(spark, 'ingest_sales')}/sales")
 
 
 def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collect-and-convert job end to end, read back from its CSV output."""
     base = run_dir(spark, "retail_etl")
-    return run_retail_etl(retail_lines(spark, data_dir), rate_payloads(spark, data_dir),
+    return run_retail_etl(retail_lines(spark, data_dir, spread_rows=True), rate_payloads(spark, data_dir),
                           f"{base}/result", staging_root=f"{base}/staging")
 
 
@@ -113,7 +113,7 @@ def run_retail_to_warehouse(lines: DataFrame, payloads: DataFrame, work: str, ta
 def retail_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ETL plus a replacing warehouse load, run twice; the table holds one copy."""
     base, table = run_dir(spark, "retail_to_warehouse"), unique_name("retail_wh")
-    lines, payloads = retail_lines(spark, data_dir), rate_payloads(spark, data_dir)
+    lines, payloads = retail_lines(spark, data_dir, spread_rows=True), rate_payloads(spark, data_dir)
     run_retail_to_warehouse(lines, payloads, base, table)
     return run_retail_to_warehouse(lines, payloads, base, table)
 
@@ -121,7 +121,7 @@ def retail_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A converted-sales CSV loaded twice into a new table; each load appends."""
     base, table = run_dir(spark, "warehouse_append_load"), unique_name("retail_append")
-    run_retail_etl(retail_lines(spark, data_dir), rate_payloads(spark, data_dir), f"{base}/result")
+    run_retail_etl(retail_lines(spark, data_dir, spread_rows=True), rate_payloads(spark, data_dir), f"{base}/result")
     load_converted_csv(spark, f"{base}/result", table, "append", f"{base}/table")
     return load_converted_csv(spark, f"{base}/result", table, "append", f"{base}/table")
 
@@ -136,7 +136,7 @@ def partitioned_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Each load replaces exactly the dates it contains, so the table ends with one copy.
     """
     base, table = run_dir(spark, "partitioned_warehouse_load"), unique_name("retail_by_day")
-    sales = stage_sales(retail_lines(spark, data_dir))
+    sales = stage_sales(retail_lines(spark, data_dir, spread_rows=True))
     daily = resolve_daily_rates(rate_payloads(spark, data_dir))
     staged = convert_currency(sales, daily).select(*PARTITIONED_COLUMNS)
     staged.write.mode("overwrite").parquet(f"{base}/converted")
@@ -165,13 +165,13 @@ QUARANTINE_SCHEMA = StructType(SALES_SCHEMA.fields + [StructField("reason", Stri
 def cleanse_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansing job: cleansed sales written as CSV, read back."""
     base = run_dir(spark, "cleanse_sales")
-    return run_cleanse_sales(retail_lines(spark, data_dir), f"{base}/cleansed", f"{base}/quarantine")
+    return run_cleanse_sales(retail_lines(spark, data_dir, spread_rows=True), f"{base}/cleansed", f"{base}/quarantine")
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines the cleansing drops, with reasons, written next to the cleansed output."""
     base = run_dir(spark, "sales_quarantine")
-    run_cleanse_sales(retail_lines(spark, data_dir), f"{base}/cleansed", f"{base}/quarantine")
+    run_cleanse_sales(retail_lines(spark, data_dir, spread_rows=True), f"{base}/cleansed", f"{base}/quarantine")
     return read_csv(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
 
 
@@ -182,7 +182,7 @@ def cleansed_csv_roundtrip(spark: SparkSession, data_dir: str, parts: int = 4) -
     a mismatch fails the job.
     """
     base = run_dir(spark, "cleansed_csv_roundtrip")
-    cleansed = cleanse(retail_lines(spark, data_dir))
+    cleansed = cleanse(retail_lines(spark, data_dir, spread_rows=True))
     cleansed.write.parquet(f"{base}/cleansed")
     written = spark.read.parquet(f"{base}/cleansed")
     csv_sink.write_csv(written, f"{base}/csv", partitions=parts)

@@ -66,7 +66,7 @@ NULL_COUNTS_SQL = "SELECT " + ", ".join(
 
 def rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines break each data rule, in one pass."""
-    return profile.count_rules(retail_lines(spark, data_dir), {
+    return profile.count_rules(retail_lines(spark, data_dir, spread_rows=True), {
         "bad_stock_code": ~F.coalesce(is_five_digit_code("StockCode"), F.lit(False)),
         "not_valid_sale": not_valid_sale(),
         "eire_typo": F.col("Country") == "EIREs",
@@ -78,7 +78,7 @@ def rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: nulls, distinct values and rule failures, from one aggregation."""
-    return profile.quality_report(retail_lines(spark, data_dir), {
+    return profile.quality_report(retail_lines(spark, data_dir, spread_rows=True), {
         "StockCode": ~is_five_digit_code("StockCode"),
         "Quantity": F.col("Quantity") <= 0,
         "UnitPrice": F.col("UnitPrice") <= 0,

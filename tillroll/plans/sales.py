@@ -10,11 +10,14 @@ from tillroll.functions.rules import is_valid_sale
 from tillroll.operators.currency import convert_currency
 from tillroll.operators.rates import resolve_daily_rates
 from tillroll.schemas import SALES_COLUMNS
+from tillroll.session import spread
 from tillroll.sources.tables import read_table
 
 
-def retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "retail_lines")
+def retail_lines(spark: SparkSession, data_dir: str, spread_rows: bool = False) -> DataFrame:
+    """The invoice lines; ``spread_rows`` spreads an under-split input before per-row parsing."""
+    lines = read_table(spark, data_dir, "retail_lines")
+    return spread(lines) if spread_rows else lines
 
 
 def rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
