@@ -18,8 +18,8 @@ DEFAULT_ACCURACY = 10_000
 
 
 def _accuracy(n: int) -> int:
-    # Keep the bracket narrow at scale: about a thousand ranks wide, within sketch limits.
-    return int(min(max(DEFAULT_ACCURACY, n // 1000), 10_000_000))
+    # Narrow brackets at scale (about a thousand ranks) while the sketch stays within a few MB.
+    return int(min(max(DEFAULT_ACCURACY, n // 1000), 1_000_000))
 
 
 def _col(c) -> Column:

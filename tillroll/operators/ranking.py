@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_dir
+
 #: Up to this many rows, ranking uses one window partition (small, already-aggregated tables).
 SINGLE_PARTITION_MAX_ROWS = 1_000_000
 
@@ -24,6 +26,7 @@ def row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFr
     n = df.count()
     if n <= SINGLE_PARTITION_MAX_ROWS:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     sizes = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn(

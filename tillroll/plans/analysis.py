@@ -147,6 +147,24 @@ def daily_thb_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("Rate").isNotNull().alias("has_rate")))
 
 
+def country_month_thb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales per repaired country and month in sterling and baht, with lines lacking a rate.
+
+    Lines are first summed per (country, sale date); only those sums meet the broadcast daily
+    rates, and the priced days are then rolled up to months.
+    """
+    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale())
+    per_day = lines.groupBy(fix_country("Country").alias("Country"), sale_day().alias("date")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("gbp"))
+    r = broadcast_if_small(daily_rates(spark, data_dir))
+    priced = per_day.join(r, "date", "left")
+    return priced.groupBy("Country", F.trunc("date", "month").alias("month")).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("gbp").alias("gbp"),
+        F.sum(F.col("gbp") * F.col("Rate")).alias("thb"),
+        F.sum(F.when(F.col("Rate").isNull(), F.col("lines")).otherwise(0)).alias("lines_without_rate"))
+
+
 def top_customers_thb(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest baht value of valid sales, ranked."""
     lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale() & F.col("CustomerID").isNotNull())

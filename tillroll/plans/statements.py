@@ -220,3 +220,15 @@ INCREMENTAL_SALES_LOAD_KEYS_SQL = """
 SELECT InvoiceNo, line_no, arg_max(extract_id, (arrived_at, extract_id)) AS extract_id, max(arrived_at) AS arrived_at
 FROM retail_arrivals GROUP BY InvoiceNo, line_no
 """
+
+COUNTRY_MONTH_THB_SQL = f"""
+WITH {DAILY_RATES_CTE.strip()}, per_day AS (
+  SELECT CASE WHEN Country = 'EIREs' THEN 'EIRE' ELSE Country END AS Country,
+         CAST({any_time_sql('InvoiceDate')} AS DATE) AS date, count(*) AS lines, sum(Quantity * UnitPrice) AS gbp
+  FROM retail_lines WHERE UnitPrice > 0 AND Quantity > 0 GROUP BY 1, 2
+)
+SELECT p.Country, CAST(date_trunc('month', p.date) AS DATE) AS month, CAST(sum(p.lines) AS BIGINT) AS lines,
+       sum(p.gbp) AS gbp, sum(p.gbp * d.Rate) AS thb,
+       CAST(sum(CASE WHEN d.Rate IS NULL THEN p.lines ELSE 0 END) AS BIGINT) AS lines_without_rate
+FROM per_day p LEFT JOIN daily d ON p.date = d.date GROUP BY 1, 2
+"""
