@@ -50,7 +50,9 @@ def latest_lines(arrivals: pd.DataFrame) -> dict:
             for k, g in ordered.groupby(["InvoiceNo", "line_no"])}
 
 
-def test_incremental_load_and_restart(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_incremental_load_and_restart(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     arrivals = pd.read_parquet(f"{sf001}/retail_arrivals.parquet")
     want = latest_lines(arrivals)
     for job in (loads.incremental_sales_load, loads.restart_after_stop):

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 from tests.compare import norm
 from tillroll.functions import fix_country, strip_capitals
@@ -15,7 +16,9 @@ def bag(rows):
     return Counter(tuple(norm(x) for x in r) for r in rows)
 
 
-def test_stream_cleanse(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_cleanse(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     arr = read_table(spark, sf001, "retail_arrivals")
     want = arr.where(is_valid_sale()).withColumns({"Country": fix_country("Country"),
                                                    "StockCode": strip_capitals("StockCode")})
@@ -23,13 +26,17 @@ def test_stream_cleanse(spark, sf001):
     assert bag(got.select(*arr.columns).collect()) == bag(want.collect())
 
 
-def test_stream_latest_rates(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_latest_rates(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {r["date"]: r["Rate"] for r in streams.stream_latest_rates(spark, sf001).collect()}
     want = {r["date"]: r["Rate"] for r in analysis.daily_rates(spark, sf001).collect()}
     assert got == want
 
 
-def test_stream_convert(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_convert(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     arr = pd.read_parquet(f"{sf001}/retail_arrivals.parquet")
     cols = ["InvoiceNo", "line_no", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
             "CustomerID", "Country"]
@@ -44,7 +51,9 @@ def test_stream_convert(spark, sf001):
         assert r["Rate"] == rate
 
 
-def test_stream_counts(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_counts(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     arr = pd.read_parquet(f"{sf001}/retail_arrivals.parquet")
     arr["day"] = arr["InvoiceDate"].dt.date
     got = {(r["day"], r["Country"]): (r["delivered_rows"], r["distinct_lines"], r["quantity"])
@@ -54,3 +63,29 @@ def test_stream_counts(spark, sf001):
     assert sum(v[0] for v in got.values()) == len(arr)
     assert sum(v[1] for v in got.values()) == len(latest)
     assert sum(v[2] or 0 for v in got.values()) == latest["Quantity"].sum()
+
+
+def test_restart_neither_loses_nor_repeats(spark, sf0001):
+    from tillroll.operators.rates import resolve_daily_rates
+    from tillroll.plans.sales import rate_payloads
+    from tillroll.session import run_dir
+    from tillroll.sources.tables import stream_table
+    from tillroll.streaming import jobs
+
+    base = run_dir(spark, "restart-test")
+    rates = resolve_daily_rates(rate_payloads(spark, sf0001))
+    counts = []
+    for _ in range(2):
+        arrivals = stream_table(spark, sf0001, "retail_arrivals")
+        jobs.await_all(*jobs.start_cleanse(arrivals, f"{base}/valid", f"{base}/rejected", f"{base}/ck"))
+        jobs.await_all(jobs.start_convert(stream_table(spark, sf0001, "retail_arrivals"), rates,
+                                          f"{base}/converted", f"{base}/ck-convert"))
+        q, result = jobs.start_daily_country_counts(spark, stream_table(spark, sf0001, "retail_arrivals"),
+                                                    f"{base}/state", f"{base}/ck-counts")
+        jobs.await_all(q)
+        counts.append((spark.read.parquet(f"{base}/valid").count() + spark.read.parquet(f"{base}/rejected").count(),
+                       spark.read.parquet(f"{base}/converted").count(),
+                       spark.read.parquet(result).agg({"delivered_rows": "sum"}).first()[0]))
+    n = spark.read.parquet(f"{sf0001}/retail_arrivals.parquet").count()
+    assert counts[0] == counts[1]
+    assert counts[0][0] == n and counts[0][2] == n
