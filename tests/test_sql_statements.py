@@ -44,6 +44,7 @@ CASES = [
     (analysis.convert_currency_asof, S.CONVERT_CURRENCY_ASOF_SQL),
     (analysis.daily_thb_revenue, S.DAILY_THB_REVENUE_SQL),
     (analysis.country_month_thb, S.COUNTRY_MONTH_THB_SQL),
+    (analysis.rate_staleness_report, S.RATE_STALENESS_REPORT_SQL),
     (analysis.rate_coverage_gaps, S.RATE_COVERAGE_GAPS_SQL),
     (analysis.rate_revisions, S.RATE_REVISIONS_SQL),
     (loads.ingest_sales, S.INGEST_SALES_SQL),

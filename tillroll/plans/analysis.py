@@ -178,6 +178,20 @@ def top_customers_thb(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
                       .cast("int").alias("rank"), "CustomerID", "thb", "lines")
 
 
+def rate_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale date with sales: the as-of rate date used for it and how many days old that rate is.
+
+    Sales are counted per date first; only those dates meet the carried-forward rate calendar.
+    """
+    lines = retail_lines(spark, data_dir, spread_rows=True)
+    days = (lines.groupBy(sale_day().alias("date")).agg(F.count(F.lit(1)).alias("lines"))
+            .where(F.col("date").isNotNull()))
+    rates = daily_rates(spark, data_dir)
+    out = currency.convert_currency_asof(days, rates, F.col("date"), price_col="lines", out_col="_unused")
+    return out.select("date", "lines", "rate_date",
+                      F.date_diff("date", "rate_date").alias("stale_days"), "Rate")
+
+
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line joined to its day's rate, with the unit price in baht."""
     return converted_sales(retail_lines(spark, data_dir, spread_rows=True), rate_payloads(spark, data_dir))

@@ -232,3 +232,12 @@ SELECT p.Country, CAST(date_trunc('month', p.date) AS DATE) AS month, CAST(sum(p
        CAST(sum(CASE WHEN d.Rate IS NULL THEN p.lines ELSE 0 END) AS BIGINT) AS lines_without_rate
 FROM per_day p LEFT JOIN daily d ON p.date = d.date GROUP BY 1, 2
 """
+
+RATE_STALENESS_REPORT_SQL = f"""
+WITH {DAILY_RATES_CTE.strip()}, days AS (
+  SELECT CAST({any_time_sql('InvoiceDate')} AS DATE) AS date, count(*) AS lines FROM retail_lines GROUP BY 1
+)
+SELECT s.date, s.lines, d.date AS rate_date, CAST(s.date - d.date AS INTEGER) AS stale_days, d.Rate
+FROM days s ASOF LEFT JOIN daily d ON s.date >= d.date
+WHERE s.date IS NOT NULL
+"""
