@@ -89,3 +89,20 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001):
     n = spark.read.parquet(f"{sf0001}/retail_arrivals.parquet").count()
     assert counts[0] == counts[1]
     assert counts[0][0] == n and counts[0][2] == n
+
+
+def test_expiring_state_gives_same_result_within_retention(spark, sf0001):
+    from tillroll.operators.rates import resolve_daily_rates
+    from tillroll.plans.sales import rate_payloads
+    from tillroll.session import run_dir
+    from tillroll.sources.tables import stream_table
+    from tillroll.streaming import jobs
+
+    rates = resolve_daily_rates(rate_payloads(spark, sf0001))
+    out = []
+    for retain in (None, "3650 days"):
+        base = run_dir(spark, "retain-test")
+        jobs.await_all(jobs.start_convert(stream_table(spark, sf0001, "retail_arrivals"), rates,
+                                          f"{base}/out", f"{base}/ck", retain=retain))
+        out.append(bag(spark.read.parquet(f"{base}/out").collect()))
+    assert out[0] == out[1]
