@@ -121,13 +121,21 @@ def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.resolve_daily_rates(rate_payloads(spark, data_dir))
 
 
+def _known_day():
+    """Drop the null-date group after aggregating per date.
+
+    The test also reads the aggregated count, so Catalyst keeps it above the aggregation; a test
+    of the date alone would be pushed below it and re-run the time parse on every scanned row.
+    """
+    return F.when(F.col("date").isNull(), F.lit(False)).otherwise(F.col("lines") > 0)
+
+
 def rate_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale dates with sales but no rate, with their ISO weekday and line count."""
     lines = retail_lines(spark, data_dir, spread_rows=True)
-    days = (lines.select(sale_day().alias("date")).where(F.col("date").isNotNull())
-            .groupBy("date").agg(F.count(F.lit(1)).alias("lines")))
+    days = lines.groupBy(sale_day().alias("date")).agg(F.count(F.lit(1)).alias("lines"))
     r = broadcast_if_small(daily_rates(spark, data_dir).select("date"))
-    return (days.join(r, "date", "left_anti")
+    return (days.join(r, "date", "left_anti").where(_known_day())
             .select("date", (F.weekday("date") + 1).cast("int").alias("weekday"), "lines"))
 
 
@@ -184,8 +192,7 @@ def rate_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Sales are counted per date first; only those dates meet the carried-forward rate calendar.
     """
     lines = retail_lines(spark, data_dir, spread_rows=True)
-    days = (lines.groupBy(sale_day().alias("date")).agg(F.count(F.lit(1)).alias("lines"))
-            .where(F.col("date").isNotNull()))
+    days = lines.groupBy(sale_day().alias("date")).agg(F.count(F.lit(1)).alias("lines")).where(_known_day())
     rates = daily_rates(spark, data_dir)
     out = currency.convert_currency_asof(days, rates, F.col("date"), price_col="lines", out_col="_unused")
     return out.select("date", "lines", "rate_date",
