@@ -86,19 +86,25 @@ def late_arrivals_report(spark: SparkSession, data_dir: str, late_hours: int = 4
     """Per delivery: rows, late rows (invoice over ``late_hours`` before arrival), largest delay, redelivery.
 
     A delivery is a redelivery when some row of it, equal in every source column, arrived earlier
-    under another extract; the earliest arrival of each distinct row comes from one window over
-    the source columns.
+    under another extract (delivery times compared, each the earliest on its rows). Rows are first
+    collapsed to one per (row content, delivery), so the window that finds each content's earliest
+    delivery holds at most one row per delivery even when one row repeats across a large share of
+    the table; the per-delivery arrival times (one row per delivery) are broadcast after a size check.
     """
     arr = retail_arrivals(spark, data_dir)
     delay_us = F.timestamp_diff("MICROSECOND", F.col("InvoiceDate"), F.col("arrived_at"))
-    first_seen = F.min("arrived_at").over(Window.partitionBy(*LINE_COLUMNS))
-    rows = arr.select("extract_id", "arrived_at", delay_us.alias("delay_us"), first_seen.alias("first_seen"))
-    return rows.groupBy("extract_id").agg(
+    per_delivery = arr.groupBy("extract_id").agg(
         F.min("arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("delay_us") > F.lit(late_hours * 3_600_000_000)).alias("late_rows"),
-        (F.max("delay_us") / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
-        F.bool_or(F.col("first_seen") < F.col("arrived_at")).alias("redelivered"))
+        F.count_if(delay_us > F.lit(late_hours * 3_600_000_000)).alias("late_rows"),
+        (F.max(delay_us) / F.lit(3_600_000_000.0)).alias("max_delay_hours"))
+    arrivals = broadcast_if_small(per_delivery.select("extract_id", F.col("arrived_at").alias("arrival")))
+    contents = arr.select(*LINE_COLUMNS, "extract_id").distinct().join(arrivals, "extract_id")
+    first_seen = F.min("arrival").over(Window.partitionBy(*LINE_COLUMNS))
+    redelivered = (contents.select("extract_id", (first_seen < F.col("arrival")).alias("earlier"))
+                   .groupBy("extract_id").agg(F.bool_or("earlier").alias("redelivered")))
+    return per_delivery.join(redelivered, "extract_id").select(
+        "extract_id", "arrived_at", "rows", "late_rows", "max_delay_hours", "redelivered")
 
 
 def parse_rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

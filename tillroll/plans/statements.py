@@ -197,16 +197,21 @@ FROM staged s ASOF LEFT JOIN daily d ON CAST(s.InvoiceTimestamp AS DATE) >= d.da
 """
 
 LATE_ARRIVALS_REPORT_SQL = """
-WITH firsts AS (
-  SELECT *, min(arrived_at) OVER (PARTITION BY InvoiceNo, line_no, StockCode, Description, Quantity, InvoiceDate,
-                                                UnitPrice, CustomerID, Country) AS first_seen
-  FROM retail_arrivals
+WITH per_delivery AS (
+  SELECT extract_id, min(arrived_at) AS arrived_at, count(*) AS rows,
+         CAST(coalesce(count_if(InvoiceDate < arrived_at - INTERVAL 48 HOUR), 0) AS BIGINT) AS late_rows,
+         max(epoch_us(arrived_at) - epoch_us(InvoiceDate)) / 3600000000.0 AS max_delay_hours
+  FROM retail_arrivals GROUP BY extract_id
+), contents AS (
+  SELECT DISTINCT InvoiceNo, line_no, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+         extract_id FROM retail_arrivals
+), flagged AS (
+  SELECT c.extract_id, min(p.arrived_at) OVER (PARTITION BY InvoiceNo, line_no, StockCode, Description, Quantity,
+         InvoiceDate, UnitPrice, CustomerID, Country) < p.arrived_at AS earlier
+  FROM contents c JOIN per_delivery p USING (extract_id)
 )
-SELECT extract_id, min(arrived_at) AS arrived_at, count(*) AS rows,
-       CAST(coalesce(count_if(InvoiceDate < arrived_at - INTERVAL 48 HOUR), 0) AS BIGINT) AS late_rows,
-       max(epoch_us(arrived_at) - epoch_us(InvoiceDate)) / 3600000000.0 AS max_delay_hours,
-       bool_or(first_seen < arrived_at) AS redelivered
-FROM firsts GROUP BY extract_id
+SELECT p.*, f.redelivered FROM per_delivery p
+JOIN (SELECT extract_id, bool_or(earlier) AS redelivered FROM flagged GROUP BY extract_id) f USING (extract_id)
 """
 
 CUSTOMER_COUNTRY_CONFLICTS_SQL = """
