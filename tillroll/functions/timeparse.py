@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Day-first text: d/M/yyyy H:mm or d/M/yyyy H:mm:ss (one or two digits for day, month, hour).
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\z"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(?::([0-5][0-9]))?\z"
 
 #: ISO text: yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm or yyyy-MM-ddTHH:mm:ss.
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})|T([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)\z"
+#: Seconds stop at 59 in both patterns: ``try_make_timestamp_ntz`` would roll a 60 into the next minute.
+ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-5][0-9])|T([0-9]{2}):([0-9]{2})(?::([0-5][0-9]))?)\z"
 
 
 def _col(c) -> Column:
