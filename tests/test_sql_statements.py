@@ -4,7 +4,6 @@ import pytest
 
 from tests.compare import assert_same
 from tillroll.plans import analysis, exploration, loads, profiling
-from tillroll.plans import statements as S
 
 CASES = [
     (exploration.positive_quantity, exploration.POSITIVE_QUANTITY_SQL),
@@ -24,41 +23,41 @@ CASES = [
     (exploration.fix_country_typo, exploration.FIX_COUNTRY_TYPO_SQL),
     (exploration.strip_stock_letters, exploration.STRIP_STOCK_LETTERS_SQL),
     (exploration.fill_missing_customer, exploration.FILL_MISSING_CUSTOMER_SQL),
-    (exploration.parse_invoice_time, S.PARSE_INVOICE_TIME_SQL),
-    (exploration.parse_time_any, S.PARSE_TIME_ANY_SQL),
-    (exploration.invoice_time_formats, S.INVOICE_TIME_FORMATS_SQL),
-    (exploration.sales_sql_view, S.SALES_SQL_VIEW_SQL),
-    (exploration.usa_sales_since, S.USA_SALES_SINCE_SQL),
-    (exploration.france_box_search, S.FRANCE_BOX_SEARCH_SQL),
+    (exploration.parse_invoice_time, exploration.PARSE_INVOICE_TIME_SQL),
+    (exploration.parse_time_any, exploration.PARSE_TIME_ANY_SQL),
+    (exploration.invoice_time_formats, exploration.INVOICE_TIME_FORMATS_SQL),
+    (exploration.sales_sql_view, exploration.SALES_SQL_VIEW_SQL),
+    (exploration.usa_sales_since, exploration.USA_SALES_SINCE_SQL),
+    (exploration.france_box_search, exploration.FRANCE_BOX_SEARCH_SQL),
     (profiling.table_shape, profiling.TABLE_SHAPE_SQL),
     (profiling.median_quantity_exact, profiling.MEDIAN_QUANTITY_EXACT_SQL),
     (profiling.null_counts, profiling.NULL_COUNTS_SQL),
     (profiling.price_quantity_points, profiling.PRICE_QUANTITY_POINTS_SQL),
-    (profiling.rule_counts, S.RULE_COUNTS_SQL),
+    (profiling.rule_counts, profiling.RULE_COUNTS_SQL),
     (analysis.invoice_totals, analysis.INVOICE_TOTALS_SQL),
-    (analysis.customer_sales_summary, S.CUSTOMER_SALES_SUMMARY_SQL),
-    (analysis.country_month_sales, S.COUNTRY_MONTH_SALES_SQL),
-    (analysis.customer_country_conflicts, S.CUSTOMER_COUNTRY_CONFLICTS_SQL),
-    (analysis.late_arrivals_report, S.LATE_ARRIVALS_REPORT_SQL),
-    (analysis.convert_currency, S.CONVERT_CURRENCY_SQL),
-    (analysis.convert_currency_asof, S.CONVERT_CURRENCY_ASOF_SQL),
-    (analysis.daily_thb_revenue, S.DAILY_THB_REVENUE_SQL),
-    (analysis.country_month_thb, S.COUNTRY_MONTH_THB_SQL),
-    (analysis.rate_staleness_report, S.RATE_STALENESS_REPORT_SQL),
-    (analysis.rate_coverage_gaps, S.RATE_COVERAGE_GAPS_SQL),
-    (analysis.rate_revisions, S.RATE_REVISIONS_SQL),
-    (loads.ingest_sales, S.INGEST_SALES_SQL),
-    (loads.ingest_rates, S.INGEST_RATES_SQL),
-    (loads.cleanse_sales, S.CLEANSE_SALES_SQL),
-    (loads.sales_quarantine, S.SALES_QUARANTINE_SQL),
-    (loads.retail_etl, S.CONVERT_CURRENCY_SQL),
+    (analysis.customer_sales_summary, analysis.CUSTOMER_SALES_SUMMARY_SQL),
+    (analysis.country_month_sales, analysis.COUNTRY_MONTH_SALES_SQL),
+    (analysis.customer_country_conflicts, analysis.CUSTOMER_COUNTRY_CONFLICTS_SQL),
+    (analysis.late_arrivals_report, analysis.LATE_ARRIVALS_REPORT_SQL),
+    (analysis.convert_currency, analysis.CONVERT_CURRENCY_SQL),
+    (analysis.convert_currency_asof, analysis.CONVERT_CURRENCY_ASOF_SQL),
+    (analysis.daily_thb_revenue, analysis.DAILY_THB_REVENUE_SQL),
+    (analysis.country_month_thb, analysis.COUNTRY_MONTH_THB_SQL),
+    (analysis.rate_staleness_report, analysis.RATE_STALENESS_REPORT_SQL),
+    (analysis.rate_coverage_gaps, analysis.RATE_COVERAGE_GAPS_SQL),
+    (analysis.rate_revisions, analysis.RATE_REVISIONS_SQL),
+    (loads.ingest_sales, loads.INGEST_SALES_SQL),
+    (loads.ingest_rates, loads.INGEST_RATES_SQL),
+    (loads.cleanse_sales, loads.CLEANSE_SALES_SQL),
+    (loads.sales_quarantine, loads.SALES_QUARANTINE_SQL),
+    (loads.retail_etl, analysis.CONVERT_CURRENCY_SQL),
 ]
 
 ORDERED = [
     (exploration.first_rows, exploration.FIRST_ROWS_SQL),
     (exploration.country_ranking, exploration.COUNTRY_RANKING_SQL),
     (exploration.top_countries, exploration.TOP_COUNTRIES_SQL),
-    (analysis.top_customers_thb, S.TOP_CUSTOMERS_THB_SQL),
+    (analysis.top_customers_thb, analysis.TOP_CUSTOMERS_THB_SQL),
 ]
 
 

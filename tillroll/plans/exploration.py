@@ -25,6 +25,7 @@ from tillroll.functions.rules import is_valid_sale
 from tillroll.operators.profile import count_by, value_profile
 from tillroll.operators.ranking import row_number, top_k
 from tillroll.plans.sales import retail_lines, sales_view
+from tillroll.plans.statements import SALES_VIEW_SQL, any_time_sql, day_first_sql
 from tillroll.schemas import SALES_COLUMNS
 
 
@@ -287,3 +288,40 @@ def france_box_search(spark: SparkSession, data_dir: str, since: str = "2010-12-
     view = register_sales_view(spark, data_dir)
     return spark.sql(SALES_SEARCH_QUERY, args={"view": view, "since": since, "price": price,
                                                "country": country, "word": word})
+
+
+# SQL statements of what the jobs above return (DuckDB dialect), used to check them.
+
+PARSE_INVOICE_TIME_SQL = f"""
+SELECT InvoiceDate, {day_first_sql('InvoiceDate')} AS InvoiceDateTime, count(*) AS rows
+FROM retail_lines GROUP BY InvoiceDate
+"""
+
+
+PARSE_TIME_ANY_SQL = f"""
+SELECT InvoiceDate, {any_time_sql('InvoiceDate')} AS InvoiceTimestamp, count(*) AS rows
+FROM retail_lines GROUP BY InvoiceDate
+"""
+
+
+INVOICE_TIME_FORMATS_SQL = f"""
+SELECT regexp_replace(InvoiceDate, '[0-9]', '9', 'g') AS shape, count(*) AS rows,
+       CAST(count({day_first_sql('InvoiceDate')}) AS BIGINT) AS parsed
+FROM retail_lines GROUP BY 1
+"""
+
+
+SALES_SQL_VIEW_SQL = f"SELECT Country, count(*) AS cnt_row FROM ({SALES_VIEW_SQL}) GROUP BY Country"
+
+
+USA_SALES_SINCE_SQL = f"""
+SELECT * FROM ({SALES_VIEW_SQL})
+WHERE InvoiceDateTime >= TIMESTAMP '2010-12-01 00:00:00' AND UnitPrice > 3.5 AND Country = 'USA'
+"""
+
+
+FRANCE_BOX_SEARCH_SQL = f"""
+SELECT * FROM ({SALES_VIEW_SQL})
+WHERE InvoiceDateTime >= TIMESTAMP '2010-12-05 00:00:00' AND UnitPrice > 5.5 AND Country = 'France'
+  AND lower(Description) LIKE '%box%'
+"""

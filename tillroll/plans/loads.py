@@ -23,6 +23,7 @@ from tillroll.plans.sales import (
     retail_lines,
     stage_sales,
 )
+from tillroll.plans.statements import DAILY_RATES_CTE, SALES_VIEW_SQL, any_time_sql
 from tillroll.schemas import CLEANSED_SCHEMA, CONVERTED_SCHEMA, SALES_SCHEMA
 from tillroll.session import broadcast_if_small, list_files, run_dir, unique_name
 from tillroll.sinks import csv as csv_sink
@@ -274,3 +275,24 @@ def restart_after_stop(spark: SparkSession, data_dir: str, stop_before: str = "2
     apply_deliveries(resumed, arrivals)
     return resumed.read().select(*CURRENT_COLUMNS)
 
+
+# SQL statements of what the jobs above return (DuckDB dialect), used to check them.
+
+INGEST_RATES_SQL = f"WITH {DAILY_RATES_CTE.strip()} SELECT date, Rate FROM daily"
+
+
+INGEST_SALES_SQL = f"""
+SELECT InvoiceNo, StockCode, Description, Quantity, CAST({any_time_sql('InvoiceDate')} AS DATE) AS InvoiceDate,
+       UnitPrice, CustomerID, Country, {any_time_sql('InvoiceDate')} AS InvoiceTimestamp
+FROM retail_lines
+"""
+
+
+CLEANSE_SALES_SQL = f"SELECT * FROM ({SALES_VIEW_SQL}) WHERE UnitPrice > 0 AND Quantity > 0"
+
+
+SALES_QUARANTINE_SQL = """
+SELECT *, CASE WHEN Quantity IS NULL THEN 'null_quantity' WHEN UnitPrice IS NULL THEN 'null_price'
+               WHEN Quantity <= 0 THEN 'non_positive_quantity' ELSE 'non_positive_price' END AS reason
+FROM retail_lines WHERE NOT coalesce(UnitPrice > 0 AND Quantity > 0, false)
+"""

@@ -10,6 +10,7 @@ from tillroll.functions.rules import is_valid_sale
 from tillroll.operators import charts, profile
 from tillroll.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles
 from tillroll.plans.sales import retail_lines
+from tillroll.plans.statements import day_first_sql
 
 NUMERIC_COLUMNS = ["Quantity", "UnitPrice", "CustomerID"]
 
@@ -129,3 +130,17 @@ def price_quantiles_by_country_approx(spark: SparkSession, data_dir: str,
                  F.percentile_approx("UnitPrice", [0.25, 0.5, 0.75], accuracy).alias("q"))
             .select("Country", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                     F.col("q")[2].alias("q75")))
+
+
+# SQL statements of what the jobs above return (DuckDB dialect), used to check them.
+
+RULE_COUNTS_SQL = rf"""
+SELECT count(*) AS rows,
+  CAST(count_if(NOT coalesce(regexp_matches(StockCode, '^[0-9]{{5}}$'), false)) AS BIGINT) AS bad_stock_code,
+  CAST(count_if(NOT coalesce(UnitPrice > 0 AND Quantity > 0, false)) AS BIGINT) AS not_valid_sale,
+  CAST(count_if(Country = 'EIREs') AS BIGINT) AS eire_typo,
+  CAST(count_if({day_first_sql('InvoiceDate')} IS NULL) AS BIGINT) AS bad_time,
+  CAST(count_if(CustomerID IS NULL) AS BIGINT) AS no_customer,
+  CAST(count_if(Description IS NULL) AS BIGINT) AS no_description
+FROM retail_lines
+"""

@@ -1,7 +1,9 @@
-"""SQL texts (DuckDB dialect) that state what several jobs return, used to check the jobs.
+"""Shared SQL fragments (DuckDB dialect) for the statements that state what the jobs return.
 
-They run over the source tables registered as views under their own names. Shared fragments
-(day-first and ISO time parsing, the resolved daily rate) are built here once.
+Each job module keeps its own ``*_SQL`` statements beside the job; they run over the source
+tables registered as views under their own names and are used to check the jobs. The fragments
+here (day-first and ISO time parsing, the resolved daily rate, the repaired sales view) are
+shared by several of them.
 """
 
 from __future__ import annotations
@@ -65,39 +67,6 @@ usable AS (
 )
 """
 
-CONVERT_CURRENCY_SQL = f"""
-WITH {DAILY_RATES_CTE.strip()}, staged AS (
-  SELECT InvoiceNo, StockCode, Description, Quantity, CAST({any_time_sql('InvoiceDate')} AS DATE) AS InvoiceDate,
-         UnitPrice, CustomerID, Country, {any_time_sql('InvoiceDate')} AS InvoiceTimestamp
-  FROM retail_lines
-)
-SELECT s.*, d.date, d.Rate, s.UnitPrice * d.Rate AS THBPrice
-FROM staged s LEFT JOIN daily d ON s.InvoiceDate = d.date
-"""
-
-INGEST_RATES_SQL = f"WITH {DAILY_RATES_CTE.strip()} SELECT date, Rate FROM daily"
-
-INGEST_SALES_SQL = f"""
-SELECT InvoiceNo, StockCode, Description, Quantity, CAST({any_time_sql('InvoiceDate')} AS DATE) AS InvoiceDate,
-       UnitPrice, CustomerID, Country, {any_time_sql('InvoiceDate')} AS InvoiceTimestamp
-FROM retail_lines
-"""
-
-PARSE_INVOICE_TIME_SQL = f"""
-SELECT InvoiceDate, {day_first_sql('InvoiceDate')} AS InvoiceDateTime, count(*) AS rows
-FROM retail_lines GROUP BY InvoiceDate
-"""
-
-PARSE_TIME_ANY_SQL = f"""
-SELECT InvoiceDate, {any_time_sql('InvoiceDate')} AS InvoiceTimestamp, count(*) AS rows
-FROM retail_lines GROUP BY InvoiceDate
-"""
-
-INVOICE_TIME_FORMATS_SQL = f"""
-SELECT regexp_replace(InvoiceDate, '[0-9]', '9', 'g') AS shape, count(*) AS rows,
-       CAST(count({day_first_sql('InvoiceDate')}) AS BIGINT) AS parsed
-FROM retail_lines GROUP BY 1
-"""
 
 SALES_VIEW_SQL = f"""
 SELECT InvoiceNo, Description, Quantity, UnitPrice, CustomerID, {day_first_sql('InvoiceDate')} AS InvoiceDateTime,
@@ -105,144 +74,3 @@ SELECT InvoiceNo, Description, Quantity, UnitPrice, CustomerID, {day_first_sql('
        regexp_replace(StockCode, '[A-Z]', '', 'g') AS StockCode
 FROM retail_lines
 """
-
-CLEANSE_SALES_SQL = f"SELECT * FROM ({SALES_VIEW_SQL}) WHERE UnitPrice > 0 AND Quantity > 0"
-
-SALES_SQL_VIEW_SQL = f"SELECT Country, count(*) AS cnt_row FROM ({SALES_VIEW_SQL}) GROUP BY Country"
-
-USA_SALES_SINCE_SQL = f"""
-SELECT * FROM ({SALES_VIEW_SQL})
-WHERE InvoiceDateTime >= TIMESTAMP '2010-12-01 00:00:00' AND UnitPrice > 3.5 AND Country = 'USA'
-"""
-
-FRANCE_BOX_SEARCH_SQL = f"""
-SELECT * FROM ({SALES_VIEW_SQL})
-WHERE InvoiceDateTime >= TIMESTAMP '2010-12-05 00:00:00' AND UnitPrice > 5.5 AND Country = 'France'
-  AND lower(Description) LIKE '%box%'
-"""
-
-SALES_QUARANTINE_SQL = """
-SELECT *, CASE WHEN Quantity IS NULL THEN 'null_quantity' WHEN UnitPrice IS NULL THEN 'null_price'
-               WHEN Quantity <= 0 THEN 'non_positive_quantity' ELSE 'non_positive_price' END AS reason
-FROM retail_lines WHERE NOT coalesce(UnitPrice > 0 AND Quantity > 0, false)
-"""
-
-RULE_COUNTS_SQL = rf"""
-SELECT count(*) AS rows,
-  CAST(count_if(NOT coalesce(regexp_matches(StockCode, '^[0-9]{{5}}$'), false)) AS BIGINT) AS bad_stock_code,
-  CAST(count_if(NOT coalesce(UnitPrice > 0 AND Quantity > 0, false)) AS BIGINT) AS not_valid_sale,
-  CAST(count_if(Country = 'EIREs') AS BIGINT) AS eire_typo,
-  CAST(count_if({day_first_sql('InvoiceDate')} IS NULL) AS BIGINT) AS bad_time,
-  CAST(count_if(CustomerID IS NULL) AS BIGINT) AS no_customer,
-  CAST(count_if(Description IS NULL) AS BIGINT) AS no_description
-FROM retail_lines
-"""
-
-CUSTOMER_SALES_SUMMARY_SQL = f"""
-SELECT CustomerID, count(DISTINCT InvoiceNo) AS invoices, count(*) AS lines, CAST(sum(Quantity) AS BIGINT) AS units,
-       sum(Quantity * UnitPrice) AS gbp, min({day_first_sql('InvoiceDate')}) AS first_time,
-       max({day_first_sql('InvoiceDate')}) AS last_time
-FROM retail_lines WHERE UnitPrice > 0 AND Quantity > 0 AND CustomerID IS NOT NULL GROUP BY CustomerID
-"""
-
-COUNTRY_MONTH_SALES_SQL = f"""
-SELECT CASE WHEN Country = 'EIREs' THEN 'EIRE' ELSE Country END AS Country,
-       CAST(date_trunc('month', {day_first_sql('InvoiceDate')}) AS DATE) AS month,
-       count(*) AS lines, count(DISTINCT InvoiceNo) AS invoices, count(DISTINCT CustomerID) AS customers,
-       CAST(sum(Quantity) AS BIGINT) AS units, sum(Quantity * UnitPrice) AS gbp
-FROM retail_lines WHERE UnitPrice > 0 AND Quantity > 0 GROUP BY 1, 2
-"""
-
-DAILY_THB_REVENUE_SQL = f"""
-WITH {DAILY_RATES_CTE.strip()}, per_day AS (
-  SELECT CAST({any_time_sql('InvoiceDate')} AS DATE) AS date, count(*) AS lines, sum(Quantity * UnitPrice) AS gbp
-  FROM retail_lines WHERE UnitPrice > 0 AND Quantity > 0 GROUP BY 1
-)
-SELECT p.date, p.lines, p.gbp, d.Rate, p.gbp * d.Rate AS thb, d.Rate IS NOT NULL AS has_rate
-FROM per_day p LEFT JOIN daily d ON p.date = d.date
-"""
-
-RATE_COVERAGE_GAPS_SQL = f"""
-WITH {DAILY_RATES_CTE.strip()}, days AS (
-  SELECT CAST({any_time_sql('InvoiceDate')} AS DATE) AS date, count(*) AS lines FROM retail_lines GROUP BY 1
-)
-SELECT date, CAST(isodow(date) AS INTEGER) AS weekday, lines FROM days
-WHERE date IS NOT NULL AND date NOT IN (SELECT date FROM daily)
-"""
-
-RATE_REVISIONS_SQL = f"""
-WITH {DAILY_RATES_CTE.strip()}
-SELECT date, count(*) AS responses, count(DISTINCT Rate) AS "values", min(Rate) AS min_rate, max(Rate) AS max_rate,
-       arg_max(Rate, (fetched_at, fetch_id)) AS latest_rate
-FROM obs WHERE date IS NOT NULL AND Rate IS NOT NULL GROUP BY date HAVING count(DISTINCT Rate) >= 2
-"""
-
-TOP_CUSTOMERS_THB_SQL = f"""
-WITH {DAILY_RATES_CTE.strip()}, per_customer AS (
-  SELECT CustomerID, sum(Quantity * UnitPrice * d.Rate) AS thb, count(*) AS lines
-  FROM retail_lines s LEFT JOIN daily d ON CAST({any_time_sql('s.InvoiceDate')} AS DATE) = d.date
-  WHERE UnitPrice > 0 AND Quantity > 0 AND CustomerID IS NOT NULL GROUP BY CustomerID
-)
-SELECT CAST(row_number() OVER (ORDER BY thb DESC NULLS LAST, CustomerID) AS INTEGER) AS rank, CustomerID, thb, lines
-FROM per_customer ORDER BY rank LIMIT 10
-"""
-
-CONVERT_CURRENCY_ASOF_SQL = f"""
-WITH {DAILY_RATES_CTE.strip()}, staged AS (
-  SELECT *, {any_time_sql('InvoiceDate')} AS InvoiceTimestamp FROM retail_lines
-)
-SELECT s.InvoiceNo, s.StockCode, s.Description, s.Quantity, s.InvoiceDate, s.UnitPrice, s.CustomerID, s.Country,
-       s.InvoiceTimestamp, d.date AS rate_date, d.Rate, s.UnitPrice * d.Rate AS THBPrice
-FROM staged s ASOF LEFT JOIN daily d ON CAST(s.InvoiceTimestamp AS DATE) >= d.date
-"""
-
-LATE_ARRIVALS_REPORT_SQL = """
-WITH per_delivery AS (
-  SELECT extract_id, min(arrived_at) AS arrived_at, count(*) AS rows,
-         CAST(coalesce(count_if(InvoiceDate < arrived_at - INTERVAL 48 HOUR), 0) AS BIGINT) AS late_rows,
-         max(epoch_us(arrived_at) - epoch_us(InvoiceDate)) / 3600000000.0 AS max_delay_hours
-  FROM retail_arrivals GROUP BY extract_id
-), contents AS (
-  SELECT DISTINCT InvoiceNo, line_no, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
-         extract_id FROM retail_arrivals
-), flagged AS (
-  SELECT c.extract_id, min(p.arrived_at) OVER (PARTITION BY InvoiceNo, line_no, StockCode, Description, Quantity,
-         InvoiceDate, UnitPrice, CustomerID, Country) < p.arrived_at AS earlier
-  FROM contents c JOIN per_delivery p USING (extract_id)
-)
-SELECT p.*, f.redelivered FROM per_delivery p
-JOIN (SELECT extract_id, bool_or(earlier) AS redelivered FROM flagged GROUP BY extract_id) f USING (extract_id)
-"""
-
-CUSTOMER_COUNTRY_CONFLICTS_SQL = """
-SELECT CustomerID, list_sort(list_distinct(list(CASE WHEN Country = 'EIREs' THEN 'EIRE' ELSE Country END))) AS countries,
-       count(*) AS rows
-FROM retail_lines WHERE CustomerID IS NOT NULL GROUP BY CustomerID
-HAVING len(list_distinct(list(CASE WHEN Country = 'EIREs' THEN 'EIRE' ELSE Country END))) >= 2
-"""
-
-INCREMENTAL_SALES_LOAD_KEYS_SQL = """
-SELECT InvoiceNo, line_no, arg_max(extract_id, (arrived_at, extract_id)) AS extract_id, max(arrived_at) AS arrived_at
-FROM retail_arrivals GROUP BY InvoiceNo, line_no
-"""
-
-COUNTRY_MONTH_THB_SQL = f"""
-WITH {DAILY_RATES_CTE.strip()}, per_day AS (
-  SELECT CASE WHEN Country = 'EIREs' THEN 'EIRE' ELSE Country END AS Country,
-         CAST({any_time_sql('InvoiceDate')} AS DATE) AS date, count(*) AS lines, sum(Quantity * UnitPrice) AS gbp
-  FROM retail_lines WHERE UnitPrice > 0 AND Quantity > 0 GROUP BY 1, 2
-)
-SELECT p.Country, CAST(date_trunc('month', p.date) AS DATE) AS month, CAST(sum(p.lines) AS BIGINT) AS lines,
-       sum(p.gbp) AS gbp, sum(p.gbp * d.Rate) AS thb,
-       CAST(sum(CASE WHEN d.Rate IS NULL THEN p.lines ELSE 0 END) AS BIGINT) AS lines_without_rate
-FROM per_day p LEFT JOIN daily d ON p.date = d.date GROUP BY 1, 2
-"""
-
-RATE_STALENESS_REPORT_SQL = f"""
-WITH {DAILY_RATES_CTE.strip()}, days AS (
-  SELECT CAST({any_time_sql('InvoiceDate')} AS DATE) AS date, count(*) AS lines FROM retail_lines GROUP BY 1
-)
-SELECT s.date, s.lines, d.date AS rate_date, CAST(s.date - d.date AS INTEGER) AS stale_days, d.Rate
-FROM days s ASOF LEFT JOIN daily d ON s.date >= d.date
-WHERE s.date IS NOT NULL
-"""
