@@ -75,3 +75,27 @@ def test_single_file(spark, sf0001, tmp_path):
         write_csv_single(retail_lines(spark, sf0001), path)
     assert set(SALES_COLUMNS) <= set(spark.read.option("header", True).csv(path).columns)
     assert retail_lines(spark, sf0001).where(F.col("Quantity").isNull()).count() >= 0
+
+
+def test_later_merges_leave_untouched_partitions_alone(spark, sf001):
+    import os
+
+    from tillroll.session import run_dir, unique_name
+    arrivals = read_table(spark, sf001, "retail_arrivals")
+    base = run_dir(spark, "partition-merge")
+    table = loads.current_lines_table(spark, f"{base}/lines", unique_name("lines"), invoices_per_partition=50)
+    loads.apply_deliveries(table, arrivals.where("arrived_at < timestamp_ntz'2011-01-01 00:00:00'"), f"{base}/s1")
+    data = f"{base}/lines/data".removeprefix("file:")
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(data, d))) for d in os.listdir(data) if d.startswith("_part=")}
+
+    before = files()
+    loads.apply_deliveries(table, arrivals, f"{base}/s2")
+    after = files()
+    kept = [d for d in before if after.get(d) == before[d]]
+    assert kept, "every partition was rewritten"
+    assert len(after) > len(before)
+    want = latest_lines(pd.read_parquet(f"{sf001}/retail_arrivals.parquet"))
+    got = {(r["InvoiceNo"], r["line_no"]): (r["extract_id"], pd.Timestamp(r["arrived_at"])) for r in table.read().collect()}
+    assert got == want

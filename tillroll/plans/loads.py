@@ -28,7 +28,7 @@ from tillroll.schemas import CLEANSED_SCHEMA, CONVERTED_SCHEMA, SALES_SCHEMA
 from tillroll.session import broadcast_if_small, list_files, run_dir, unique_name
 from tillroll.sinks import csv as csv_sink
 from tillroll.sinks import warehouse
-from tillroll.sinks.keyed import KeyedTable
+from tillroll.sinks.keyed import PartitionedKeyedTable
 from tillroll.sources.csvfiles import read_csv
 
 # ---------------------------------------------------------------- staging and ETL
@@ -236,46 +236,60 @@ CURRENT_COLUMNS = ["InvoiceNo", "line_no", "StockCode", "Description", "Quantity
                    "UnitPrice", "CustomerID", "Country", "extract_id", "arrived_at"]
 
 
-def current_lines_table(spark: SparkSession, root: str, catalog_name: str | None = None) -> KeyedTable:
-    """The warehouse table of current source lines, keyed by (InvoiceNo, line_no)."""
-    return KeyedTable(spark, root, LINE_KEYS, DELIVERY_ORDER, catalog_name=catalog_name)
+#: Invoices per warehouse partition of current lines (invoice numbers are issued in time order).
+INVOICES_PER_PARTITION = 2_000
 
 
-def apply_deliveries(table: KeyedTable, deliveries: DataFrame) -> int | None:
-    """Merge every delivery not yet in the table's ledger; returns the new version (None if none pending).
+def invoice_block(invoices_per_partition: int = INVOICES_PER_PARTITION) -> F.Column:
+    """Partition of a line: its invoice number's digits divided into blocks (null when no digits)."""
+    digits = F.regexp_extract(F.col("InvoiceNo"), "[0-9]+", 0)
+    return F.floor(F.nullif(digits, F.lit("")).try_cast("decimal(38,0)") / F.lit(invoices_per_partition)).cast("bigint")
+
+
+def current_lines_table(spark: SparkSession, root: str, name: str,
+                        invoices_per_partition: int = INVOICES_PER_PARTITION) -> PartitionedKeyedTable:
+    """The warehouse table of current source lines, keyed by (InvoiceNo, line_no), partitioned by invoice block."""
+    return PartitionedKeyedTable(spark, root, name, LINE_KEYS, DELIVERY_ORDER, invoice_block(invoices_per_partition))
+
+
+def apply_deliveries(table: PartitionedKeyedTable, deliveries: DataFrame, stage: str) -> bool:
+    """Merge every delivery not yet in the table's ledger; False when none was pending.
 
     All pending deliveries are merged in one commit: for each line the delivery latest by
-    (arrived_at, extract_id) wins, which equals applying them one by one in arrival order. The
-    ledger of applied extract ids is small (one row per delivery) and is broadcast for the
-    anti-join after a size check.
+    (arrived_at, extract_id) wins, which equals applying them one by one in arrival order, and
+    only the invoice blocks they touch are rewritten. The ledger of applied extract ids (one row
+    per delivery) is broadcast for the anti-join after a size check.
     """
     done = broadcast_if_small(table.applied().withColumnRenamed("batch_id", "extract_id"))
     pending = deliveries.join(done, "extract_id", "left_anti").select(*CURRENT_COLUMNS)
     ids = pending.select("extract_id").distinct()
     if ids.isEmpty():
-        return None
-    return table.merge(pending, ids)
+        return False
+    table.merge(pending, ids, stage)
+    return True
 
 
 def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every extract delivery to the current-lines warehouse table; return its content."""
     base = run_dir(spark, "incremental_sales_load")
     table = current_lines_table(spark, f"{base}/lines", unique_name("current_lines"))
-    apply_deliveries(table, retail_arrivals(spark, data_dir))
-    return spark.table(table.catalog_name).select(*CURRENT_COLUMNS)
+    apply_deliveries(table, retail_arrivals(spark, data_dir), f"{base}/stage-1")
+    return table.read().select(*CURRENT_COLUMNS)
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str, stop_before: str = "2010-06-01 00:00:00") -> DataFrame:
     """Load the deliveries before a cut-off, stop, restart on all deliveries from saved progress."""
-    base = run_dir(spark, "restart_after_stop")
+    base, name = run_dir(spark, "restart_after_stop"), unique_name("current_lines")
     arrivals = retail_arrivals(spark, data_dir)
-    first = current_lines_table(spark, f"{base}/lines")
-    apply_deliveries(first, arrivals.where(F.col("arrived_at") < F.lit(stop_before).cast("timestamp_ntz")))
-    resumed = current_lines_table(spark, f"{base}/lines")
-    apply_deliveries(resumed, arrivals)
+    first = current_lines_table(spark, f"{base}/lines", name)
+    apply_deliveries(first, arrivals.where(F.col("arrived_at") < F.lit(stop_before).cast("timestamp_ntz")),
+                     f"{base}/stage-1")
+    resumed = current_lines_table(spark, f"{base}/lines", name)
+    apply_deliveries(resumed, arrivals, f"{base}/stage-2")
     return resumed.read().select(*CURRENT_COLUMNS)
 
 
+
 # SQL statements of what the jobs above return (DuckDB dialect), used to check them.
 
 INGEST_RATES_SQL = f"WITH {DAILY_RATES_CTE.strip()} SELECT date, Rate FROM daily"

@@ -98,3 +98,52 @@ class KeyedTable:
             self.spark.catalog.refreshTable(self.catalog_name)
         else:
             self.spark.catalog.createTable(self.catalog_name, path=loc, source="parquet")
+
+
+class PartitionedKeyedTable:
+    """Latest-wins catalog table whose merges rewrite only the partitions their keys fall in.
+
+    ``partition_of`` maps a row to a partition value using key columns only (so a key never moves
+    between partitions), preferably one that follows time, such as blocks of invoice numbers: a
+    daily batch then touches a few recent partitions, and Spark's dynamic partition overwrite
+    replaces just those. The merged rows of the touched partitions are staged first, because a
+    table cannot be overwritten while it is being read.
+
+    The ledger of applied batch ids is appended after the data. A stop between the two re-applies
+    those batches on restart, which is harmless: a latest-wins merge of rows already merged
+    changes nothing.
+    """
+
+    PART = "_part"
+
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str], order: list[str],
+                 partition_of: Column):
+        self.spark, self.root, self.name = spark, root.rstrip("/"), name
+        self.keys, self.order, self.partition_of = keys, order, partition_of
+        self._merge = KeyedTable(spark, root, keys, order)
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame | None:
+        return self.spark.table(self.name).drop(self.PART) if self.exists() else None
+
+    def applied(self) -> DataFrame:
+        if not path_exists(self.spark, f"{self.root}/ledger/_SUCCESS"):
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.parquet(f"{self.root}/ledger")
+
+    def merge(self, updates: DataFrame, batch_ids: DataFrame, stage: str) -> None:
+        """Merge ``updates`` into the partitions they touch and record ``batch_ids``; ``stage`` is a fresh folder."""
+        from tillroll.session import broadcast_if_small
+        from tillroll.sinks.warehouse import overwrite_partitions
+
+        incoming = updates.withColumn(self.PART, self.partition_of)
+        if self.exists():
+            touched = broadcast_if_small(incoming.select(self.PART).distinct())
+            current = self.spark.table(self.name).join(touched, self.PART, "left_semi")
+            incoming = current.unionByName(incoming.select(*current.columns))
+        self._merge._latest(incoming).write.parquet(stage)
+        overwrite_partitions(self.spark.read.parquet(stage), self.name, self.PART, f"{self.root}/data")
+        ids = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id"))
+        ids.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
