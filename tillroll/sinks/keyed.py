@@ -17,11 +17,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillroll.session import list_dirs, path_exists
+from tillroll.session import broadcast_if_small, list_dirs, path_exists
+from tillroll.sinks.warehouse import overwrite_partitions
 
 LEDGER_SCHEMA = StructType([StructField("batch_id", LongType())])
 
 
+def latest_rows(df: DataFrame, keys: list[str], order: list[str], sums: list[str] = ()) -> DataFrame:
+    """One row per key: the values of the row largest in ``order``, with ``sums`` added up.
+
+    Exact repeats collapse. The winner is chosen by one aggregation, so a key's rows never need
+    to be sorted or gathered as a group.
+    """
+    value_cols = [c for c in df.columns if c not in keys and c not in sums]
+    winner = F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_w")
+    aggs: list[Column] = [winner] + [F.sum(c).alias(c) for c in sums]
+    out = df.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols], *sums)
+
+
 class KeyedTable:
     """Latest-wins table keyed by ``keys``, ordered by ``order`` columns, stored under ``root``.
 
@@ -61,13 +75,6 @@ class KeyedTable:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.parquet(self._path(v, "ledger"))
 
-    def _latest(self, df: DataFrame) -> DataFrame:
-        value_cols = [c for c in df.columns if c not in self.keys and c not in self.sums]
-        winner = F.max_by(F.struct(*value_cols), F.struct(*self.order)).alias("_w")
-        aggs: list[Column] = [winner] + [F.sum(c).alias(c) for c in self.sums]
-        out = df.groupBy(*self.keys).agg(*aggs)
-        return out.select(*self.keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols], *self.sums)
-
     def merge(self, updates: DataFrame, batch_ids: list[int] | DataFrame) -> int:
         """Apply ``updates`` (rows of the table's schema) and record ``batch_ids`` as applied.
 
@@ -78,7 +85,7 @@ class KeyedTable:
         new_v = (cur_v or 0) + 1
         current = self.read()
         merged_in = updates if current is None else current.unionByName(updates.select(*current.columns))
-        merged = self._latest(merged_in).repartition(self.buckets, *self.keys)
+        merged = latest_rows(merged_in, self.keys, self.order, self.sums).repartition(self.buckets, *self.keys)
         merged.write.mode("overwrite").parquet(self._path(new_v, "data"))
         if isinstance(batch_ids, DataFrame):
             new_ids = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id"))
@@ -120,7 +127,6 @@ class PartitionedKeyedTable:
                  partition_of: Column):
         self.spark, self.root, self.name = spark, root.rstrip("/"), name
         self.keys, self.order, self.partition_of = keys, order, partition_of
-        self._merge = KeyedTable(spark, root, keys, order)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -135,15 +141,12 @@ class PartitionedKeyedTable:
 
     def merge(self, updates: DataFrame, batch_ids: DataFrame, stage: str) -> None:
         """Merge ``updates`` into the partitions they touch and record ``batch_ids``; ``stage`` is a fresh folder."""
-        from tillroll.session import broadcast_if_small
-        from tillroll.sinks.warehouse import overwrite_partitions
-
         incoming = updates.withColumn(self.PART, self.partition_of)
         if self.exists():
             touched = broadcast_if_small(incoming.select(self.PART).distinct())
             current = self.spark.table(self.name).join(touched, self.PART, "left_semi")
             incoming = current.unionByName(incoming.select(*current.columns))
-        self._merge._latest(incoming).write.parquet(stage)
+        latest_rows(incoming, self.keys, self.order).write.parquet(stage)
         overwrite_partitions(self.spark.read.parquet(stage), self.name, self.PART, f"{self.root}/data")
         ids = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id"))
         ids.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
