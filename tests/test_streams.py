@@ -80,9 +80,10 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001):
         jobs.await_all(*jobs.start_cleanse(arrivals, f"{base}/valid", f"{base}/rejected", f"{base}/ck"))
         jobs.await_all(jobs.start_convert(stream_table(spark, sf0001, "retail_arrivals"), rates,
                                           f"{base}/converted", f"{base}/ck-convert"))
-        q, result = jobs.start_daily_country_counts(spark, stream_table(spark, sf0001, "retail_arrivals"),
-                                                    f"{base}/state", f"{base}/ck-counts")
+        q, latest_result = jobs.start_daily_country_counts(spark, stream_table(spark, sf0001, "retail_arrivals"),
+                                                           f"{base}/state", f"{base}/ck-counts")
         jobs.await_all(q)
+        result = latest_result()
         counts.append((spark.read.parquet(f"{base}/valid").count() + spark.read.parquet(f"{base}/rejected").count(),
                        spark.read.parquet(f"{base}/converted").count(),
                        spark.read.parquet(result).agg({"delivered_rows": "sum"}).first()[0]))

@@ -8,13 +8,14 @@ return what they wrote, read back, so every output is checked by reading it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.operators.rates import rejected_payloads, resolve_daily_rates
 from tillroll.operators.currency import convert_currency
+from tillroll.operators.rates import rejected_payloads, resolve_daily_rates
 from tillroll.plans.sales import (
     cleanse,
     quarantine,
@@ -35,16 +36,16 @@ from tillroll.sources.csvfiles import read_csv
 
 
 def ingest_sales_to(lines: DataFrame, staging_path: str) -> DataFrame:
-    """Stage the sales with ``InvoiceTimestamp`` and a calendar ``InvoiceDate`` as Parquet."""
-    stage_sales(lines).write.mode("overwrite").parquet(staging_path)
+    """Stage the sales with ``InvoiceTimestamp`` and a calendar ``InvoiceDate`` as Parquet in a new folder."""
+    stage_sales(lines).write.parquet(staging_path)
     return lines.sparkSession.read.parquet(staging_path)
 
 
 def ingest_rates_to(payloads: DataFrame, staging_path: str, quarantine_path: str) -> DataFrame:
-    """Stage the resolved daily rates; responses that do not count go to a quarantine folder."""
+    """Stage the resolved daily rates in a new folder; responses that do not count go to a quarantine folder."""
     rejected_payloads(payloads).select("fetch_id", "reason", "status", "url", "fetched_at", "body") \
-        .write.mode("overwrite").parquet(quarantine_path)
-    resolve_daily_rates(payloads).coalesce(1).write.mode("overwrite").parquet(staging_path)
+        .write.parquet(quarantine_path)
+    resolve_daily_rates(payloads).coalesce(1).write.parquet(staging_path)
     return payloads.sparkSession.read.parquet(staging_path)
 
 
@@ -53,13 +54,14 @@ def run_retail_etl(lines: DataFrame, payloads: DataFrame, output_path: str, stag
     """Ingest sales and rates, convert prices to baht and write the result as one CSV folder.
 
     With ``staging_root`` the staged sales, staged rates and rejected responses of this run are
-    kept under ``staging_root/run_date=<day>/``; the conversion then reads the staged copies, so
-    the rate API responses are parsed once. Earlier output at ``output_path`` is replaced.
+    kept in a new folder ``staging_root/run_date=<day>/run=<id>/``; the conversion then reads the
+    staged copies, so the rate API responses are parsed once. Earlier output at ``output_path`` is
+    replaced, which is the export's purpose; staged runs are never overwritten.
     """
     spark = lines.sparkSession
     day = (run_date or dt.date.today()).isoformat()
     if staging_root:
-        base = f"{staging_root.rstrip('/')}/run_date={day}"
+        base = f"{staging_root.rstrip('/')}/run_date={day}/run={uuid.uuid4().hex[:12]}"
         sales = ingest_sales_to(lines, f"{base}/sales")
         daily = ingest_rates_to(payloads, f"{base}/rates", f"{base}/rejected_rates")
     else:
@@ -140,7 +142,7 @@ def partitioned_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = stage_sales(retail_lines(spark, data_dir, spread_rows=True))
     daily = resolve_daily_rates(rate_payloads(spark, data_dir))
     staged = convert_currency(sales, daily).select(*PARTITIONED_COLUMNS)
-    staged.write.mode("overwrite").parquet(f"{base}/converted")
+    staged.write.parquet(f"{base}/converted")
     converted = spark.read.parquet(f"{base}/converted")
     early = converted.where(F.col("InvoiceDate") < F.lit(dt.date(2011, 1, 1)))
     for load in (early, converted, converted):

@@ -51,12 +51,14 @@ class KeyedTable:
         self.catalog_name = catalog_name
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def _versions(self) -> list[int]:
-        done = []
+    def _versions(self, complete: bool = True) -> list[int]:
+        found = []
         for d in list_dirs(self.spark, self.root):
-            if d.startswith("v") and d[1:].isdigit() and path_exists(self.spark, f"{self.root}/{d}/ledger/_SUCCESS"):
-                done.append(int(d[1:]))
-        return sorted(done)
+            if not (d.startswith("v") and d[1:].isdigit()):
+                continue
+            if not complete or path_exists(self.spark, f"{self.root}/{d}/ledger/_SUCCESS"):
+                found.append(int(d[1:]))
+        return sorted(found)
 
     def current_version(self) -> int | None:
         v = self._versions()
@@ -81,18 +83,19 @@ class KeyedTable:
         Returns the new version number. Exact repeats collapse; for each key the largest
         ``order`` wins and ``sums`` accumulate.
         """
-        cur_v = self.current_version()
-        new_v = (cur_v or 0) + 1
+        # Number past every folder, complete or not: a version left half-written by a stopped job is
+        # ignored, never overwritten.
+        new_v = max(self._versions(complete=False), default=0) + 1
         current = self.read()
         merged_in = updates if current is None else current.unionByName(updates.select(*current.columns))
         merged = latest_rows(merged_in, self.keys, self.order, self.sums).repartition(self.buckets, *self.keys)
-        merged.write.mode("overwrite").parquet(self._path(new_v, "data"))
+        merged.write.parquet(self._path(new_v, "data"))
         if isinstance(batch_ids, DataFrame):
             new_ids = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id"))
         else:
             new_ids = self.spark.createDataFrame([(int(b),) for b in batch_ids], LEDGER_SCHEMA)
         ledger = self.applied().unionByName(new_ids).distinct()
-        ledger.coalesce(1).write.mode("overwrite").parquet(self._path(new_v, "ledger"))
+        ledger.coalesce(1).write.parquet(self._path(new_v, "ledger"))
         self._register(new_v)
         return new_v
 
