@@ -57,7 +57,7 @@ def rate_revisions(payloads: DataFrame) -> DataFrame:
     """Dates whose responses disagree: response count, distinct values, extremes and the winner."""
     obs = rate_observations(payloads)
     return (obs.groupBy("date").agg(
-        F.count(F.lit(1)).alias("responses"),
+        F.count_distinct("fetch_id").alias("responses"),
         F.count_distinct("Rate").alias("values"),
         F.min("Rate").alias("min_rate"),
         F.max("Rate").alias("max_rate"),

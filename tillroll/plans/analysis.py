@@ -271,7 +271,7 @@ WHERE date IS NOT NULL AND date NOT IN (SELECT date FROM daily)
 
 RATE_REVISIONS_SQL = f"""
 WITH {DAILY_RATES_CTE.strip()}
-SELECT date, count(*) AS responses, count(DISTINCT Rate) AS "values", min(Rate) AS min_rate, max(Rate) AS max_rate,
+SELECT date, count(DISTINCT fetch_id) AS responses, count(DISTINCT Rate) AS "values", min(Rate) AS min_rate, max(Rate) AS max_rate,
        arg_max(Rate, (fetched_at, fetch_id)) AS latest_rate
 FROM obs WHERE date IS NOT NULL AND Rate IS NOT NULL GROUP BY date HAVING count(DISTINCT Rate) >= 2
 """
