@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 #: VARIANT type names that count as JSON numbers.
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
-#: A complete JSON text ends with one of these tokens (guards against trailing junk).
-COMPLETE_END = r'(\}|\]|"|[0-9]|true|false|null)\s*\z'
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_complete_json(text: Column) -> Column:
+    """True when the text is exactly one JSON value (surrounding white space allowed).
+
+    Spark's JSON readers stop after the first value and ignore what follows, so the text is
+    wrapped as ``[<text>,0]``: that is a valid two-element array exactly when the text is one
+    complete value; trailing text either breaks the parse or changes the element count.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def body_check(body="body") -> dict[str, Column]:
     """Classify a response body.
 
@@ -27,7 +35,7 @@ def body_check(body="body") -> dict[str, Column]:
     kind = F.schema_of_variant(v)
     reason = (
         F.when(b.isNull(), F.lit("null_body"))
-        .when(v.isNull() | ~b.rlike(COMPLETE_END), F.lit("not_json"))
+        .when(v.isNull() | ~is_complete_json(b), F.lit("not_json"))
         .when(~kind.startswith("OBJECT"), F.lit("not_object"))
     )
     return {
