@@ -58,11 +58,16 @@ def test_stream_counts(spark, request, which):
     arr["day"] = arr["InvoiceDate"].dt.date
     got = {(r["day"], r["Country"]): (r["delivered_rows"], r["distinct_lines"], r["quantity"])
            for r in streams.stream_daily_country_counts(spark, sf001).collect()}
-    latest = arr.sort_values(["arrived_at", "extract_id"]).groupby(
-        ["day", "Country", "InvoiceNo", "line_no"], dropna=False).tail(1)
+    keys = ["day", "Country", "InvoiceNo", "line_no"]
+    last = arr.groupby(keys, dropna=False)[["arrived_at", "extract_id"]].transform("max")
+    newest = arr[(arr["arrived_at"] == last["arrived_at"])]
+    newest = newest[newest["extract_id"] == newest.groupby(keys, dropna=False)["extract_id"].transform("max")]
+    # One delivery may hold differing rows for a line; any of them is an acceptable latest value.
+    q = newest.groupby(keys, dropna=False)["Quantity"]
     assert sum(v[0] for v in got.values()) == len(arr)
-    assert sum(v[1] for v in got.values()) == len(latest)
-    assert sum(v[2] or 0 for v in got.values()) == latest["Quantity"].sum()
+    assert sum(v[1] for v in got.values()) == q.ngroups
+    total = sum(v[2] or 0 for v in got.values())
+    assert q.min().sum() <= total <= q.max().sum()
 
 
 def test_restart_neither_loses_nor_repeats(spark, sf0001):
@@ -80,13 +85,12 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001):
         jobs.await_all(*jobs.start_cleanse(arrivals, f"{base}/valid", f"{base}/rejected", f"{base}/ck"))
         jobs.await_all(jobs.start_convert(stream_table(spark, sf0001, "retail_arrivals"), rates,
                                           f"{base}/converted", f"{base}/ck-convert"))
-        q, latest_result = jobs.start_daily_country_counts(spark, stream_table(spark, sf0001, "retail_arrivals"),
-                                                           f"{base}/state", f"{base}/ck-counts")
+        q, result = jobs.start_daily_country_counts(spark, stream_table(spark, sf0001, "retail_arrivals"),
+                                                    f"{base}/state", f"{base}/ck-counts")
         jobs.await_all(q)
-        result = latest_result()
         counts.append((spark.read.parquet(f"{base}/valid").count() + spark.read.parquet(f"{base}/rejected").count(),
                        spark.read.parquet(f"{base}/converted").count(),
-                       spark.read.parquet(result).agg({"delivered_rows": "sum"}).first()[0]))
+                       result().agg({"delivered_rows": "sum"}).first()[0]))
     n = spark.read.parquet(f"{sf0001}/retail_arrivals.parquet").count()
     assert counts[0] == counts[1]
     assert counts[0][0] == n and counts[0][2] == n

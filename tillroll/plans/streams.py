@@ -38,9 +38,9 @@ def stream_daily_country_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Running delivered-line counts per invoice day and country, late lines included."""
     base = run_dir(spark, "stream_daily_country_counts")
     stream = stream_table(spark, data_dir, "retail_arrivals")
-    q, latest_result = jobs.start_daily_country_counts(spark, stream, f"{base}/state", f"{base}/checkpoint")
+    q, result = jobs.start_daily_country_counts(spark, stream, f"{base}/state", f"{base}/checkpoint")
     jobs.await_all(q)
-    return spark.read.parquet(latest_result())
+    return result()
 
 
 def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.session import broadcast_if_small, list_dirs, path_exists
-from tillroll.sinks.warehouse import overwrite_partitions
+from tillroll.sinks.warehouse import attach_table, overwrite_partitions
 
 LEDGER_SCHEMA = StructType([StructField("batch_id", LongType())])
 
@@ -36,6 +36,16 @@ def latest_rows(df: DataFrame, keys: list[str], order: list[str], sums: list[str
     return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols], *sums)
 
 
+def touched_partitions(table: DataFrame, updates: DataFrame, part: str) -> DataFrame:
+    """Rows of ``table`` in the partitions that ``updates`` fall in (the null partition included).
+
+    The distinct partition values of a batch are few; they are broadcast after a size check, and
+    the match is null-safe because a plain join would never select the null partition.
+    """
+    touched = broadcast_if_small(updates.select(F.col(part).alias("_touched")).distinct())
+    return table.join(touched, table[part].eqNullSafe(touched["_touched"]), "left_semi")
+
+
 class KeyedTable:
     """Latest-wins table keyed by ``keys``, ordered by ``order`` columns, stored under ``root``.
 
@@ -132,7 +142,7 @@ class PartitionedKeyedTable:
         self.keys, self.order, self.partition_of = keys, order, partition_of
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return attach_table(self.spark, self.name, f"{self.root}/data")
 
     def read(self) -> DataFrame | None:
         return self.spark.table(self.name).drop(self.PART) if self.exists() else None
@@ -146,8 +156,7 @@ class PartitionedKeyedTable:
         """Merge ``updates`` into the partitions they touch and record ``batch_ids``; ``stage`` is a fresh folder."""
         incoming = updates.withColumn(self.PART, self.partition_of)
         if self.exists():
-            touched = broadcast_if_small(incoming.select(self.PART).distinct())
-            current = self.spark.table(self.name).join(touched, self.PART, "left_semi")
+            current = touched_partitions(self.spark.table(self.name), incoming, self.PART)
             incoming = current.unionByName(incoming.select(*current.columns))
         latest_rows(incoming, self.keys, self.order).write.parquet(stage)
         overwrite_partitions(self.spark.read.parquet(stage), self.name, self.PART, f"{self.root}/data")
