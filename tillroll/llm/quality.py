@@ -1,7 +1,7 @@
 """Document quality by a regularised quadratic discriminant over text statistics.
 
 Each class is a normal distribution of the transformed statistics with a covariance of its own,
-shrunk towards the common variances. A document's score comes from the difference of the two
+shrunk towards the classes' mean variances. A document's score comes from the difference of the two
 log-densities, whose Mahalanobis distances use the classes' stored Cholesky factors.
 """
 
@@ -19,23 +19,20 @@ from tillroll.session import shared_dir, ship_package
 from tillroll.sources.tables import read_table
 
 CAPITALS, LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
-DIGITS, ENDS, SYMBOLS = b"0123456789", b".?!", b"!#$%&*+/<=>@[\\]^_`{|}~"
-#: What ``text_statistics`` measures, in order.
-STATISTICS = ("words", "word length", "capitals", "digits", "symbols", "sentence ends", "lines",
-              "vocabulary", "repeated neighbours")
+ENDS, SYMBOLS = b".?!", b"!#$%&*+/<=>@[\\]^_`{|}~"
+#: What ``measure`` returns, in order.
+STATISTICS = ("capitals per letter", "symbols per word", "sentence ends per word", "words equal to the one before")
 
 
-def measure(text: str | None) -> list[float]:
-    """The transformed statistics of one text. Null counts as empty; all shares of nothing are 0."""
+def measure(text: str | None) -> np.ndarray:
+    """The square roots of the shares in ``STATISTICS``. Null counts as empty; shares of nothing are 0."""
     raw = (text or "").encode("utf-8", "surrogatepass")
     counts = np.bincount(np.frombuffer(raw, dtype=np.uint8), minlength=256)
     of = lambda group: int(counts[list(group)].sum())
     words = raw.split()
     n = max(len(words), 1)
-    shares = [of(CAPITALS) / max(of(LETTERS), 1), of(DIGITS) / max(len(raw), 1), of(SYMBOLS) / n,
-              of(ENDS) / n, of(b"\n") / n]
-    return [np.log1p(len(words)), np.log1p(len(raw) / n), *np.sqrt(shares),
-            np.log1p(len(set(words))) / np.log1p(n), np.sqrt(sum(map(eq, words, words[1:])) / n)]
+    return np.sqrt([of(CAPITALS) / max(of(LETTERS), 1), of(SYMBOLS) / n, of(ENDS) / n,
+                    sum(map(eq, words, words[1:])) / n])
 
 
 def text_statistics(text_column: str) -> Column:
@@ -64,11 +61,11 @@ class Discriminant:
         return score(statistics)
 
 
-def fit(rows: DataFrame, statistics: str, label: str, shrinkage: float = 0.1, floor: float = 1e-4) -> Discriminant:
+def fit(rows: DataFrame, statistics: str, label: str, shrinkage: float = 0.05, floor: float = 1e-4) -> Discriminant:
     """Fit the classes to all ``rows`` by one aggregation of sums and products.
 
     ``label`` is 0 or 1; rows with any other label or none are ignored. Each covariance is mixed with
-    the common variances (``shrinkage`` of them) and gets ``floor`` added to its variances. A class
+    the classes' mean variances (``shrinkage`` of them) and gets ``floor`` added to its variances. A class
     without rows is never likelier than the other; without any rows every score is 0.5.
     """
     size = len(STATISTICS)
@@ -81,7 +78,7 @@ def fit(rows: DataFrame, statistics: str, label: str, shrinkage: float = 0.1, fl
         counts[k], means[k] = n, np.array(values[:size]) / n
         for (i, j), total in zip(pairs, values[size:]):
             covariances[k, i, j] = covariances[k, j, i] = total / n - means[k, i] * means[k, j]
-    common = np.diag(np.einsum("k,kii->i", counts, covariances) / max(counts.sum(), 1))
+    common = np.diag(np.einsum("kii->i", covariances) / 2)
     shrunk = (1 - shrinkage) * covariances + shrinkage * common + floor * np.eye(size)
     factors = np.linalg.inv(np.linalg.cholesky(shrunk))
     with np.errstate(divide="ignore"):
