@@ -73,10 +73,9 @@ class Templates:
         self.least = least
         self.known = [(name, len(words) - 1, Counter(pairwise(words)))
                       for name, texts in sorted(templates.items()) for words in map(normal_words, texts)]
-        # 2 * min(a, b) / (a + b) >= least bounds the sizes a and b of two similar passages.
-        reach = (2 - least) / least
-        self.largest = int(max((size for _, size, _ in self.known), default=0) * reach)
-        self.by_size = [[t for t in self.known if size <= t[1] * reach and t[1] <= size * reach]
+        # Two passages of a and b bigrams share min(a, b) at most, so their sizes bound the coefficient.
+        self.largest = int(max((size for _, size, _ in self.known), default=0) * (2 - least) / least) + 1
+        self.by_size = [[t for t in self.known if 2 * min(size, t[1]) / max(size + t[1], 1) >= least]
                         for size in range(self.largest + 1)]
 
     def best(self, lines: list[list[str]]) -> tuple[float, str] | None:

@@ -176,7 +176,8 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 5, id_column: str =
                 hit = np.append(known, 0)[at] == keys
                 hit &= at < len(known)
                 found, word = value[at[hit]], keys[hit] < 0
-                per_text = lambda who, what=None: np.bincount(who, what, minlength=b - a)
+                per_text = lambda who, what=None: np.bincount(who, what, minlength=b - a).astype(
+                    np.int64 if what is None else np.float64)
                 rest = np.argsort(owner[~hit], kind="stable")
                 ends = np.concatenate([[0], np.cumsum(per_text(owner[~hit]))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
