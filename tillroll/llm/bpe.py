@@ -2,7 +2,7 @@
 
 A byte-level vocabulary never merges across word borders, so a word's ids do not depend on where it
 stands. Each task splits its texts into words, encodes every distinct word once, and puts the ids
-back by position; decoding looks up the piece of each id. Nothing is shuffled.
+back by position. Decoding joins each id to its piece of text. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import batched, chain
 
@@ -46,15 +47,16 @@ def read_vocabulary(path: str) -> str:
 
 
 class WordTable:
-    """The ids of every distinct word met so far, up to ``TABLE_WORDS`` of them."""
+    """The ids of every distinct word met so far, up to ``TABLE_WORDS`` of them, as bytes of 32-bit integers."""
 
     def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
         """A text cut into words; the vocabulary's special tokens are words of their own."""
@@ -75,8 +77,9 @@ class WordTable:
         if len(self.ids) > TABLE_WORDS:
             self.ids.clear()
         new = list(set().union(*split) - self.ids.keys())
-        self.ids.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [np.fromiter(chain.from_iterable(map(self.ids.__getitem__, words)), dtype=np.int32) for words in split]
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.ids.update(zip(new, (array("i", e.ids).tobytes() for e in encoded)))
+        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype=np.int32) for words in split]
 
 
 def pieces_of(vocabulary: str) -> list[bytes]:
@@ -106,14 +109,9 @@ def encode_text(text_column: str, vocabulary: str) -> Column:
 
 def decode_ids(ids_column: str, vocabulary: str) -> Column:
     """The text of a column of id arrays. Bytes that are no UTF-8 become replacement characters."""
-
-    @F.pandas_udf("string")
-    def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = pieces_of(vocabulary).__getitem__
-        for column in columns:
-            yield pd.Series([b"".join(map(piece, ids.tolist())).decode("utf-8", "replace") for ids in column])
-
-    return decode(ids_column)
+    pieces = F.split(F.lit(",".join(p.hex() for p in pieces_of(vocabulary))), ",")
+    joined = F.array_join(F.transform(ids_column, lambda i: F.get(pieces, i)), "")
+    return F.make_valid_utf8(F.unhex(joined).cast("string"))
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id",
@@ -126,7 +124,6 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "do
 
 def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the decoded ``text``."""
-    ship_package(encoded.sparkSession)
     return encoded.withColumn("text", decode_ids("ids", read_vocabulary(vocabulary_path)))
 
 
