@@ -77,25 +77,65 @@ def test_single_file(spark, sf0001, tmp_path):
     assert retail_lines(spark, sf0001).where(F.col("Quantity").isNull()).count() >= 0
 
 
-def test_later_merges_leave_untouched_partitions_alone(spark, sf001):
-    import os
+def parts_of(table):
+    """Where each partition of the current version lies."""
+    return {(r[table.PART], r[table.MERGE]) for r in table._places().collect()}
+
 
+def test_later_merges_leave_untouched_partitions_alone(spark, sf001):
     from tillroll.session import run_dir, unique_name
     arrivals = read_table(spark, sf001, "retail_arrivals")
-    base = run_dir(spark, "partition-merge")
-    table = loads.current_lines_table(spark, f"{base}/lines", unique_name("lines"), invoices_per_partition=50)
-    loads.apply_deliveries(table, arrivals.where("arrived_at < timestamp_ntz'2011-01-01 00:00:00'"), f"{base}/s1")
-    data = f"{base}/lines/data".removeprefix("file:")
-
-    def files():
-        return {d: sorted(os.listdir(os.path.join(data, d))) for d in os.listdir(data) if d.startswith("_part=")}
-
-    before = files()
-    loads.apply_deliveries(table, arrivals, f"{base}/s2")
-    after = files()
-    kept = [d for d in before if after.get(d) == before[d]]
-    assert kept, "every partition was rewritten"
+    table = loads.current_lines_table(spark, f"{run_dir(spark, 'partition-merge')}/lines", unique_name("lines"), 50)
+    loads.apply_deliveries(table, arrivals.where("arrived_at < timestamp_ntz'2011-01-01 00:00:00'"))
+    before = parts_of(table)
+    loads.apply_deliveries(table, arrivals)
+    after = parts_of(table)
+    assert before & after, "every partition was rewritten"
     assert len(after) > len(before)
     want = latest_lines(pd.read_parquet(f"{sf001}/retail_arrivals.parquet"))
-    got = {(r["InvoiceNo"], r["line_no"]): (r["extract_id"], pd.Timestamp(r["arrived_at"])) for r in table.read().collect()}
-    assert got == want
+    for rows in (table.read(), spark.table(table.name)):
+        got = {(r["InvoiceNo"], r["line_no"]): (r["extract_id"], pd.Timestamp(r["arrived_at"])) for r in rows.collect()}
+        assert got == want
+
+
+def test_a_stop_before_publishing_loses_nothing(spark, odd, monkeypatch):
+    from tillroll.session import run_dir, unique_name
+    from tillroll.sinks.keyed import Versions
+    arrivals = read_table(spark, odd, "retail_arrivals")
+    root, name = f"{run_dir(spark, 'stopped-merge')}/lines", unique_name("lines")
+    table = loads.current_lines_table(spark, root, name)
+    loads.apply_deliveries(table, arrivals.where("arrived_at < timestamp_ntz'2010-06-01 00:00:00'"))
+    before = bag(table.read())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(Versions, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loads.apply_deliveries(table, arrivals)
+    restarted = loads.current_lines_table(spark, root, name)
+    assert bag(restarted.read()) == before
+    loads.apply_deliveries(restarted, arrivals)
+    got = {(r["InvoiceNo"], r["line_no"]): (r["extract_id"], pd.Timestamp(r["arrived_at"])) for r in restarted.read().collect()}
+    assert got == latest_lines(pd.read_parquet(f"{odd}/retail_arrivals.parquet"))
+    assert not loads.apply_deliveries(restarted, arrivals)
+
+
+def test_every_text_survives_csv(spark, tmp_path):
+    from tillroll.sinks.csv import write_csv
+    from tillroll.sources.csvfiles import read_csv
+    texts = ["\\N", "", None, '"', '""', "a,b", "line\nbreak", "cr\r\nlf", " blanks ", "null", "\\", '\\"', "é"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "i int, a string, b string")
+    write_csv(df, str(tmp_path / "texts"), partitions=3)
+    assert bag(read_csv(spark, str(tmp_path / "texts"), df.schema)) == bag(df)
+
+
+def test_inferred_types(spark, tmp_path):
+    from tillroll.sources.inference import read_csv_inferred
+    path = tmp_path / "any.csv"
+    path.write_text("id,big,price,day,at,ok,text,none\n1,3000000000,1.5,2011-01-02,2011-01-02 10:00:00,true,x,\n"
+                    "-2,4,2,2011-02-28,2011-01-02T10:00,FALSE,7,\n")
+    df = read_csv_inferred(spark, str(path))
+    assert [t for _, t in df.dtypes] == ["int", "bigint", "double", "date", "timestamp_ntz", "boolean", "string", "string"]
+    assert df.count() == 2

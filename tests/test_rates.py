@@ -77,3 +77,14 @@ def test_resolved_rates(spark, sf001, payloads):
                 best[d] = ((at, fid), x)
     got = {r["date"]: r["Rate"] for r in analysis.daily_rates(spark, sf001).collect()}
     assert got == {d: x for d, (_, x) in best.items()}
+
+
+def test_repeated_keys_are_valid_json(spark):
+    from tillroll.operators.rates import check_payloads, resolve_daily_rates
+    when = dt.datetime(2011, 1, 5)
+    bodies = ['{"a": 1, "a": 2}', '{"Rate": {"2011-01-03": 48.5, "2011-01-03": 49.5, "2011-01-04": 50}}']
+    rows = spark.createDataFrame([(i, "u", when, 200, b) for i, b in enumerate(bodies)],
+                                 "fetch_id long, url string, fetched_at timestamp_ntz, status int, body string")
+    assert [(r.reason, r.members) for r in check_payloads(rows).orderBy("fetch_id").collect()] == [(None, 1), (None, 1)]
+    got = {r.date: r.Rate for r in resolve_daily_rates(rows).collect()}
+    assert got == {dt.date(2011, 1, 3): 49.5, dt.date(2011, 1, 4): 50.0}

@@ -9,6 +9,7 @@ from tests.compare import norm
 from tillroll.functions import fix_country, strip_capitals
 from tillroll.functions.rules import is_valid_sale
 from tillroll.plans import analysis, streams
+from tillroll.schemas import ARRIVALS_SCHEMA, LINE_COLUMNS
 from tillroll.sources.tables import read_table
 
 
@@ -96,18 +97,95 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001):
     assert counts[0][0] == n and counts[0][2] == n
 
 
-def test_expiring_state_gives_same_result_within_retention(spark, sf0001):
+@pytest.fixture(scope="module")
+def many_files(spark, sf0001, tmp_path_factory):
+    """The tables as folders of part files, the first half to start with and all of them later."""
+    half, full = (str(tmp_path_factory.mktemp(n)) for n in ("half", "full"))
+    for table in ("retail_arrivals", "rate_payloads"):
+        rows = read_table(spark, sf0001, table)
+        rows.repartition(6).write.parquet(f"{full}/{table}.parquet")
+    return half, full
+
+
+def copy_parts(source, target, table, parts):
+    import os
+    import shutil
+    folder = f"{target}/{table}.parquet"
+    os.makedirs(folder, exist_ok=True)
+    names = sorted(n for n in os.listdir(f"{source}/{table}.parquet") if n.startswith("part-"))
+    for n in names[parts]:
+        shutil.copy(f"{source}/{table}.parquet/{n}", f"{folder}/{n}")
+
+
+def counts_by_hand(arrivals):
+    """Per day and country: rows, distinct lines, and the range that the latest quantities may sum to."""
+    arrivals = arrivals.assign(day=arrivals["InvoiceDate"].dt.date)
+    out = {}
+    for (day, country), g in arrivals.groupby(["day", "Country"], dropna=False):
+        order = g.sort_values(["arrived_at", "extract_id"])
+        last = order.groupby(["InvoiceNo", "line_no"])[["arrived_at", "extract_id"]].transform("last")
+        newest = order[(order["arrived_at"] == last["arrived_at"]) & (order["extract_id"] == last["extract_id"])]
+        q = newest.groupby(["InvoiceNo", "line_no"])["Quantity"]
+        key = (None if pd.isna(day) else day, None if pd.isna(country) else country)
+        out[key] = (len(g), q.ngroups, q.min().sum(), q.max().sum())
+    return out
+
+
+def test_many_batches_with_a_restart_halfway(spark, many_files, sf0001):
     from tillroll.operators.rates import resolve_daily_rates
     from tillroll.plans.sales import rate_payloads
     from tillroll.session import run_dir
     from tillroll.sources.tables import stream_table
     from tillroll.streaming import jobs
 
-    rates = resolve_daily_rates(rate_payloads(spark, sf0001))
-    out = []
-    for retain in (None, "3650 days"):
-        base = run_dir(spark, "retain-test")
-        jobs.await_all(jobs.start_convert(stream_table(spark, sf0001, "retail_arrivals"), rates,
-                                          f"{base}/out", f"{base}/ck", retain=retain))
-        out.append(bag(spark.read.parquet(f"{base}/out").collect()))
-    assert out[0] == out[1]
+    folder, full = many_files
+    base, rates = run_dir(spark, "many-batches"), resolve_daily_rates(rate_payloads(spark, sf0001))
+    for parts in (slice(0, 3), slice(3, None)):
+        for table in ("retail_arrivals", "rate_payloads"):
+            copy_parts(full, folder, table, parts)
+        arrivals = lambda: stream_table(spark, folder, "retail_arrivals", 1)
+        q, result = jobs.start_daily_country_counts(spark, arrivals(), f"{base}/state", f"{base}/ck-counts")
+        latest, table = jobs.start_latest_rates(spark, stream_table(spark, folder, "rate_payloads", 1),
+                                                f"{base}/rates", f"{base}/ck-rates")
+        jobs.await_all(*jobs.start_cleanse(arrivals(), f"{base}/valid", f"{base}/rejected", f"{base}/ck"), q, latest,
+                       jobs.start_convert(arrivals(), rates, f"{base}/converted", f"{base}/ck-convert"))
+    raw = pd.read_parquet(f"{sf0001}/retail_arrivals.parquet")
+    assert spark.read.parquet(f"{base}/valid").count() + spark.read.parquet(f"{base}/rejected").count() == len(raw)
+    want = counts_by_hand(raw)
+    got = {(r["day"], r["Country"]): (r["delivered_rows"], r["distinct_lines"], r["quantity"] or 0) for r in result().collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][:2] == v[:2] and v[2] <= got[k][2] <= v[3] for k, v in want.items())
+    assert {r["date"]: r["Rate"] for r in table.read().collect()} == {r["date"]: r["Rate"] for r in rates.collect()}
+    versions = read_table(spark, sf0001, "retail_arrivals").select(*LINE_COLUMNS).distinct()
+    assert bag(jobs.converted_rows(spark, f"{base}/converted").select(*LINE_COLUMNS).collect()) == bag(versions.collect())
+
+
+def test_line_versions_are_compared_by_value(spark, tmp_path):
+    """Made-up lines: a text that moves between null columns, a large number beside a null, a hot line."""
+    from tillroll.session import run_dir
+    from tillroll.streaming import jobs
+
+    schema = ARRIVALS_SCHEMA
+    when = pd.Timestamp("2011-01-05").to_pydatetime()
+
+    def line(extract, stock, text, customer, quantity=1):
+        values = {"extract_id": extract, "arrived_at": when, "InvoiceNo": "500001", "line_no": 1, "StockCode": stock,
+                  "Description": text, "Quantity": quantity, "InvoiceDate": when, "UnitPrice": 2.5,
+                  "CustomerID": customer, "Country": "France"}
+        return tuple(values[f.name] for f in schema.fields)
+
+    big = 2**53 + 1
+    batches = [[line(1, None, "LAMP", big), line(1, None, "LAMP", None)] + [line(1, "1", "HOT", 7)] * 50,
+               [line(2, "LAMP", None, big), line(2, None, "LAMP", None)] + [line(2, "1", "HOT", 7)] * 50,
+               [line(3, "1", "HOT", 7)] * 50 + [line(3, "1", "HOT", 7, 2)]]
+    source, base = str(tmp_path / "in"), run_dir(spark, "versions")
+    rates = spark.createDataFrame([(when.date(), 50.0)], "date date, Rate double")
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        jobs.await_all(jobs.start_convert(stream, rates, f"{base}/out", f"{base}/ck"))
+    got = jobs.converted_rows(spark, f"{base}/out").collect()
+    assert Counter((r.StockCode, r.Description, r.CustomerID, r.Quantity, r.extract_id) for r in got) == Counter([
+        (None, "LAMP", big, 1, 1), (None, "LAMP", None, 1, 1), ("1", "HOT", 7, 1, 1), ("LAMP", None, big, 1, 2),
+        ("1", "HOT", 7, 2, 3)])
+    assert all(r.THBPrice == 125.0 for r in got)

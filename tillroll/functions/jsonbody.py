@@ -28,26 +28,30 @@ def body_check(body="body") -> dict[str, Column]:
     """Classify a response body.
 
     Returns columns ``reason`` (``null_body``, ``not_json``, ``not_object`` or null),
-    ``is_object`` and ``members`` (number of top-level keys of an object, else null).
+    ``is_object`` and ``members`` (number of different top-level keys of an object, else null).
     """
     b = _col(body)
-    v = F.try_parse_json(b)
-    kind = F.schema_of_variant(v)
     reason = (
         F.when(b.isNull(), F.lit("null_body"))
-        .when(v.isNull() | ~is_complete_json(b), F.lit("not_json"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_object"))
+        .when(~is_complete_json(b), F.lit("not_json"))
+        .when(~b.rlike(r"^\s*\{"), F.lit("not_object"))
     )
     return {
         "reason": reason,
         "is_object": reason.isNull(),
-        "members": F.when(reason.isNull(), F.size(F.json_object_keys(b))).cast("int"),
+        "members": F.when(reason.isNull(), F.size(F.array_distinct(F.json_object_keys(b)))).cast("int"),
     }
 
 
 def json_members(body, member: str) -> Column:
-    """``map<string, variant>`` of an object member of the body; null when absent or not an object."""
-    return F.try_variant_get(F.try_parse_json(_col(body)), f"$.{member}", "map<string,variant>")
+    """``map<string, variant>`` of an object member of the body; null when absent or not an object.
+
+    Of a key that the object repeats, the last value counts.
+    """
+    entries = F.map_entries(F.from_json(_col(body), f"`{member}` map<string, variant>")[member])
+    keys_from_end = F.reverse(F.transform(entries, lambda e: e["key"]))
+    return F.map_from_entries(
+        F.filter(entries, lambda e, i: F.array_position(keys_from_end, e["key"]) == F.size(entries) - i))
 
 
 def number_of(value: Column) -> Column:
@@ -63,9 +67,8 @@ def key_date(key: Column) -> Column:
 
 def rate_members(body="body", member: str = "Rate") -> Column:
     """Array of ``struct(key, date, rate)`` for each member of the body's rate object."""
-    m = json_members(body, member)
     return F.transform(
-        F.map_entries(m),
+        F.map_entries(json_members(body, member)),
         lambda e: F.struct(
             e["key"].alias("key"),
             key_date(e["key"]).alias("date"),

@@ -39,3 +39,13 @@ def is_cancellation(c="InvoiceNo") -> Column:
 def contains_word(c, word: str) -> Column:
     """Case-insensitive substring test (Unicode lower-casing); null for null text."""
     return F.lower(_col(c)).contains(word.lower())
+
+
+#: Invoices in a block (invoice numbers are issued in time order).
+INVOICES_PER_BLOCK = 100_000
+
+
+def invoice_block(size: int = INVOICES_PER_BLOCK) -> Column:
+    """The block of a line's invoice: its number's digits divided by ``size`` (null when it has none)."""
+    digits = F.regexp_extract(F.col("InvoiceNo"), "[0-9]+", 0)
+    return F.floor(F.nullif(digits, F.lit("")).try_cast("decimal(38,0)") / F.lit(size)).cast("bigint")

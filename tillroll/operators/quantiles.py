@@ -1,10 +1,9 @@
-"""Exact and approximate quantiles that never hold a whole column in one task.
+"""Exact quantiles that never hold a column in one task or on the driver.
 
-Exact quantiles use selection by counting. An approximate pass (``percentile_approx``, whose rank
-error is at most ``n / accuracy``) brackets every target rank between two observed values; one
-more aggregation counts the values below each bracket and the value counts inside it. Only those
-bracketed value counts reach the driver, a band of about ``6 n / accuracy`` ranks per target, so
-the work stays distributed however large the column is.
+Exact quantiles use selection by counting. Each pass estimates values just below, at and just above
+a wanted rank (``percentile_approx``), counts the values around them exactly, and goes on in the gap
+that holds the rank. A pass leaves a few ten-thousandths of the values, so a handful of passes ends
+on the value itself, and only counts reach the driver, whatever the column holds.
 """
 
 from __future__ import annotations
@@ -17,11 +16,6 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10_000
 
 
-def _accuracy(n: int) -> int:
-    # Narrow brackets at scale (about a thousand ranks) while the sketch stays within a few MB.
-    return int(min(max(DEFAULT_ACCURACY, n // 1000), 1_000_000))
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -47,57 +41,46 @@ def target_ranks(n: int, probs: list[float], method: str) -> list[tuple[int, int
     return out
 
 
+def values_at_ranks(vals: DataFrame, n: int, ranks: set[int]) -> dict[int, object]:
+    """The value at each rank (from 1) of the ``n`` non-null values in column ``x``."""
+    found = {}
+    # For each rank still sought: the open interval it lies in, the values up to it and inside it.
+    gaps = {r: (F.lit(True), 0, n) for r in ranks}
+    while gaps:
+        near = {r: [min(1.0, max(1e-12, (r - before - 0.5) / inside + d)) for d in (-3 / DEFAULT_ACCURACY, 0, 3 / DEFAULT_ACCURACY)]
+                for r, (_, before, inside) in gaps.items()}
+        pivots = vals.agg(*[F.percentile_approx(F.when(gaps[r][0], F.col("x")), near[r], DEFAULT_ACCURACY).alias(str(r))
+                            for r in gaps]).first()
+        marks = {r: sorted(set(pivots[str(r)])) for r in gaps}
+        counts = vals.agg(*[F.count_if(test).alias(f"{r} {i} {name}") for r in gaps for i, m in enumerate(marks[r])
+                            for name, test in (("below", F.col("x") < F.lit(m)), ("upto", F.col("x") <= F.lit(m)))]).first()
+        for r, (inside_gap, start, inside) in list(gaps.items()):
+            low, end = start, start + inside
+            for i, m in enumerate(marks[r]):
+                below, upto = counts[f"{r} {i} below"], counts[f"{r} {i} upto"]
+                if r <= below:
+                    inside_gap, end = inside_gap & (F.col("x") < F.lit(m)), below
+                    break
+                if r <= upto:
+                    found[r] = m
+                    break
+                inside_gap, low = inside_gap & (F.col("x") > F.lit(m)), upto
+            gaps[r] = (inside_gap, low, end - low)
+        gaps = {r: g for r, g in gaps.items() if r not in found}
+    return found
+
+
 def exact_quantiles(df: DataFrame, column, probs: list[float], method: str = "linear") -> tuple[int, list]:
     """Exact quantiles of the non-null values of ``column``; returns (n, values).
 
     Values are None when there are no non-null values.
     """
-    x = _col(column).alias("x")
-    vals = df.select(x).where(F.col("x").isNotNull())
+    vals = df.select(_col(column).alias("x")).where(F.col("x").isNotNull())
     n = vals.count()
     if n == 0:
         return 0, [None] * len(probs)
-    acc = _accuracy(n)
-    slack = 3 * n / acc + 2
     targets = target_ranks(n, probs, method)
-    bracket_probs = []
-    for lo, hi, _ in targets:
-        bracket_probs.append(min(1.0, max(0.0, (lo - slack) / n)))
-        bracket_probs.append(min(1.0, max(0.0, (hi + slack) / n)))
-    approx = vals.agg(F.percentile_approx("x", bracket_probs, acc).alias("b")).first()["b"]
-    brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(targets))]
-    # Widen a bracket to the column's ends where the approximate pass reached them.
-    below = vals.agg(*[F.count_if(F.col("x") < F.lit(a)).alias(f"b{i}") for i, (a, _) in enumerate(brackets)]).first()
-    inside = None
-    for a, b in brackets:
-        cond = F.col("x").between(F.lit(a), F.lit(b))
-        inside = cond if inside is None else (inside | cond)
-    band = sorted(
-        (r["x"], r["c"]) for r in vals.where(inside).groupBy("x").agg(F.count("*").alias("c")).collect()
-    )
-    results = []
-    for i, ((lo, hi, frac), (a, b)) in enumerate(zip(targets, brackets)):
-        start = below[f"b{i}"]
-        window = [(v, c) for v, c in band if a <= v <= b]
-
-        def at_rank(r, start=start, window=window):
-            cum = start
-            for v, c in window:
-                if cum < r <= cum + c:
-                    return v
-                cum += c
-            raise RuntimeError("rank fell outside its bracket; increase accuracy")
-
-        v_lo = at_rank(lo)
-        if method == "linear" and frac > 0:
-            v_hi = at_rank(hi)
-            results.append(v_lo + frac * (v_hi - v_lo))
-        else:
-            results.append(v_lo if method == "lower" else float(v_lo))
-    return n, results
-
-
-def approx_quantile_columns(df: DataFrame, columns: list[str], probs: list[float],
-                            accuracy: int = DEFAULT_ACCURACY) -> list[Column]:
-    """``percentile_approx`` expressions (observed values, rank error <= n / accuracy)."""
-    return [F.percentile_approx(F.col(c), probs, accuracy).alias(c) for c in columns]
+    at = values_at_ranks(vals, n, {lo for lo, _, _ in targets} | {hi for _, hi, frac in targets if frac > 0})
+    if method == "lower":
+        return n, [at[lo] for lo, _, _ in targets]
+    return n, [float(at[lo]) if frac == 0 else at[lo] + frac * (at[hi] - at[lo]) for lo, hi, frac in targets]

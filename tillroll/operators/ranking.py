@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
 
-#: Up to this many rows, ranking uses one window partition (small, already-aggregated tables).
-SINGLE_PARTITION_MAX_ROWS = 1_000_000
-
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of a total order; planned as a distributed TakeOrderedAndProject."""
@@ -19,13 +16,9 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 def row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number rows 1, 2, 3, ... in a total order, without gaps or ties.
 
-    Small inputs (such as one row per country) take a single window partition. Larger ones are
-    range-partitioned and sorted, checkpointed to the shared folder so the partition layout is
-    fixed, and numbered as per-partition offsets plus a running number inside each partition.
+    The rows are range-partitioned and sorted, checkpointed to the shared folder so the partition
+    layout is fixed, and numbered as per-partition offsets plus a running number inside each partition.
     """
-    n = df.count()
-    if n <= SINGLE_PARTITION_MAX_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     sizes = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"))

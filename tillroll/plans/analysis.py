@@ -41,7 +41,7 @@ FROM retail_lines GROUP BY InvoiceNo
 
 def customer_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer with valid sales: invoices, lines, units, sterling value, first and last purchase."""
-    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale() & F.col("CustomerID").isNotNull())
+    lines = retail_lines(spark, data_dir).where(is_valid_sale() & F.col("CustomerID").isNotNull())
     t = parse_day_first("InvoiceDate")
     return lines.groupBy("CustomerID").agg(
         F.count_distinct("InvoiceNo").alias("invoices"),
@@ -54,7 +54,7 @@ def customer_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sales per repaired country and calendar month."""
-    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale())
+    lines = retail_lines(spark, data_dir).where(is_valid_sale())
     month = F.trunc(F.to_date(parse_day_first("InvoiceDate")), "month")
     return lines.groupBy(fix_country("Country").alias("Country"), month.alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -76,10 +76,11 @@ def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes sold under several descriptions, raw and after trimming and case folding."""
     lines = retail_lines(spark, data_dir).where(F.col("StockCode").isNotNull())
-    return (lines.groupBy("StockCode").agg(
-        F.count_distinct("Description").alias("raw_variants"),
-        F.count_distinct(fold_text("Description")).alias("folded_variants"),
-        F.count(F.lit(1)).alias("rows"))
+    texts = lines.groupBy("StockCode", "Description").agg(F.count(F.lit(1)).alias("rows"))
+    folded = texts.groupBy("StockCode", fold_text("Description").alias("text")).agg(
+        F.count("Description").alias("raw"), F.sum("rows").alias("rows"))
+    return (folded.groupBy("StockCode").agg(
+        F.sum("raw").alias("raw_variants"), F.count("text").alias("folded_variants"), F.sum("rows").alias("rows"))
         .where(F.col("raw_variants") >= 2))
 
 
@@ -139,7 +140,7 @@ def _known_day():
 
 def rate_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale dates with sales but no rate, with their ISO weekday and line count."""
-    lines = retail_lines(spark, data_dir, spread_rows=True)
+    lines = retail_lines(spark, data_dir)
     days = lines.groupBy(sale_day().alias("date")).agg(F.count(F.lit(1)).alias("lines"))
     r = broadcast_if_small(daily_rates(spark, data_dir).select("date"))
     return (days.join(r, "date", "left_anti").where(_known_day())
@@ -152,7 +153,7 @@ def daily_thb_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     The rate is constant within a date, so lines are summed per date first and only those
     per-date sums meet the rate table.
     """
-    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale())
+    lines = retail_lines(spark, data_dir).where(is_valid_sale())
     per_day = lines.groupBy(sale_day().alias("date")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("gbp"))
@@ -168,7 +169,7 @@ def country_month_thb(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are first summed per (country, sale date); only those sums meet the broadcast daily
     rates, and the priced days are then rolled up to months.
     """
-    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale())
+    lines = retail_lines(spark, data_dir).where(is_valid_sale())
     per_day = lines.groupBy(fix_country("Country").alias("Country"), sale_day().alias("date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("gbp"))
     r = broadcast_if_small(daily_rates(spark, data_dir))
@@ -182,7 +183,7 @@ def country_month_thb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers_thb(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest baht value of valid sales, ranked."""
-    lines = retail_lines(spark, data_dir, spread_rows=True).where(is_valid_sale() & F.col("CustomerID").isNotNull())
+    lines = retail_lines(spark, data_dir).where(is_valid_sale() & F.col("CustomerID").isNotNull())
     r = broadcast_if_small(daily_rates(spark, data_dir))
     priced = lines.select("CustomerID", "Quantity", "UnitPrice", sale_day().alias("date")).join(r, "date", "left")
     per_customer = priced.groupBy("CustomerID").agg(
@@ -198,7 +199,7 @@ def rate_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sales are counted per date first; only those dates meet the carried-forward rate calendar.
     """
-    lines = retail_lines(spark, data_dir, spread_rows=True)
+    lines = retail_lines(spark, data_dir)
     days = lines.groupBy(sale_day().alias("date")).agg(F.count(F.lit(1)).alias("lines")).where(_known_day())
     rates = daily_rates(spark, data_dir)
     out = currency.convert_currency_asof(days, rates, F.col("date"), price_col="lines", out_col="_unused")
@@ -208,12 +209,12 @@ def rate_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line joined to its day's rate, with the unit price in baht."""
-    return converted_sales(retail_lines(spark, data_dir, spread_rows=True), rate_payloads(spark, data_dir))
+    return converted_sales(retail_lines(spark, data_dir), rate_payloads(spark, data_dir))
 
 
 def convert_currency_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line priced with the latest rate on or before its sale date."""
-    lines = retail_lines(spark, data_dir, spread_rows=True)
+    lines = retail_lines(spark, data_dir)
     ts = parse_any_time("InvoiceDate")
     staged = lines.select(*SALES_COLUMNS, ts.alias("InvoiceTimestamp"))
     out = currency.convert_currency_asof(staged, daily_rates(spark, data_dir), F.to_date(F.col("InvoiceTimestamp")))

@@ -245,7 +245,7 @@ def parse_time_any(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes of the time text (digits as 9) with their row counts and how many parse day first."""
-    lines = retail_lines(spark, data_dir, spread_rows=True)
+    lines = retail_lines(spark, data_dir)
     return (lines.groupBy(time_shape("InvoiceDate").alias("shape"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(parse_day_first("InvoiceDate").isNotNull()).alias("parsed")))
@@ -256,7 +256,7 @@ SALES_VIEW = "sales"
 
 def register_sales_view(spark: SparkSession, data_dir: str, name: str = SALES_VIEW) -> str:
     """Register the repaired sales (no rows dropped) as a temporary view and return its name."""
-    sales_view(retail_lines(spark, data_dir, spread_rows=True)).createOrReplaceTempView(name)
+    sales_view(retail_lines(spark, data_dir)).createOrReplaceTempView(name)
     return name
 
 
@@ -269,10 +269,14 @@ def sales_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SALES_SINCE_QUERY = """
 SELECT * FROM IDENTIFIER(:view)
-WHERE InvoiceDateTime >= CAST(:since AS TIMESTAMP_NTZ) AND UnitPrice > :price AND Country = :country
+WHERE UnitPrice > :price AND Country = :country AND InvoiceDateTime >= CAST(:since AS TIMESTAMP_NTZ)
 """
 
-SALES_SEARCH_QUERY = SALES_SINCE_QUERY + " AND lower(Description) LIKE concat('%', lower(:word), '%')"
+SALES_SEARCH_QUERY = """
+SELECT * FROM IDENTIFIER(:view)
+WHERE UnitPrice > :price AND Country = :country AND lower(Description) LIKE concat('%', lower(:word), '%')
+  AND InvoiceDateTime >= CAST(:since AS TIMESTAMP_NTZ)
+"""
 
 
 def usa_sales_since(spark: SparkSession, data_dir: str, since: str = "2010-12-01 00:00:00",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillroll.functions.rules import INVOICES_PER_BLOCK, invoice_block
 from tillroll.operators.currency import convert_currency
 from tillroll.operators.rates import rejected_payloads, resolve_daily_rates
 from tillroll.plans.sales import (
@@ -73,7 +74,7 @@ def run_retail_etl(lines: DataFrame, payloads: DataFrame, output_path: str, stag
 
 def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales lines staged with the full invoice time and its calendar date."""
-    return ingest_sales_to(retail_lines(spark, data_dir, spread_rows=True), f"{run_dir(spark, 'ingest_sales')}/sales")
+    return ingest_sales_to(retail_lines(spark, data_dir), f"{run_dir(spark, 'ingest_sales')}/sales")
 
 
 def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collect-and-convert job end to end, read back from its CSV output."""
     base = run_dir(spark, "retail_etl")
-    return run_retail_etl(retail_lines(spark, data_dir, spread_rows=True), rate_payloads(spark, data_dir),
+    return run_retail_etl(retail_lines(spark, data_dir), rate_payloads(spark, data_dir),
                           f"{base}/result", staging_root=f"{base}/staging")
 
 
@@ -116,7 +117,7 @@ def run_retail_to_warehouse(lines: DataFrame, payloads: DataFrame, work: str, ta
 def retail_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ETL plus a replacing warehouse load, run twice; the table holds one copy."""
     base, table = run_dir(spark, "retail_to_warehouse"), unique_name("retail_wh")
-    lines, payloads = retail_lines(spark, data_dir, spread_rows=True), rate_payloads(spark, data_dir)
+    lines, payloads = retail_lines(spark, data_dir), rate_payloads(spark, data_dir)
     run_retail_to_warehouse(lines, payloads, base, table)
     return run_retail_to_warehouse(lines, payloads, base, table)
 
@@ -124,7 +125,7 @@ def retail_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A converted-sales CSV loaded twice into a new table; each load appends."""
     base, table = run_dir(spark, "warehouse_append_load"), unique_name("retail_append")
-    run_retail_etl(retail_lines(spark, data_dir, spread_rows=True), rate_payloads(spark, data_dir), f"{base}/result")
+    run_retail_etl(retail_lines(spark, data_dir), rate_payloads(spark, data_dir), f"{base}/result")
     load_converted_csv(spark, f"{base}/result", table, "append", f"{base}/table")
     return load_converted_csv(spark, f"{base}/result", table, "append", f"{base}/table")
 
@@ -139,7 +140,7 @@ def partitioned_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Each load replaces exactly the dates it contains, so the table ends with one copy.
     """
     base, table = run_dir(spark, "partitioned_warehouse_load"), unique_name("retail_by_day")
-    sales = stage_sales(retail_lines(spark, data_dir, spread_rows=True))
+    sales = stage_sales(retail_lines(spark, data_dir))
     daily = resolve_daily_rates(rate_payloads(spark, data_dir))
     staged = convert_currency(sales, daily).select(*PARTITIONED_COLUMNS)
     staged.write.parquet(f"{base}/converted")
@@ -168,13 +169,13 @@ QUARANTINE_SCHEMA = StructType(SALES_SCHEMA.fields + [StructField("reason", Stri
 def cleanse_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansing job: cleansed sales written as CSV, read back."""
     base = run_dir(spark, "cleanse_sales")
-    return run_cleanse_sales(retail_lines(spark, data_dir, spread_rows=True), f"{base}/cleansed", f"{base}/quarantine")
+    return run_cleanse_sales(retail_lines(spark, data_dir), f"{base}/cleansed", f"{base}/quarantine")
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines the cleansing drops, with reasons, written next to the cleansed output."""
     base = run_dir(spark, "sales_quarantine")
-    run_cleanse_sales(retail_lines(spark, data_dir, spread_rows=True), f"{base}/cleansed", f"{base}/quarantine")
+    run_cleanse_sales(retail_lines(spark, data_dir), f"{base}/cleansed", f"{base}/quarantine")
     return read_csv(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
 
 
@@ -185,7 +186,7 @@ def cleansed_csv_roundtrip(spark: SparkSession, data_dir: str, parts: int = 4) -
     a mismatch fails the job.
     """
     base = run_dir(spark, "cleansed_csv_roundtrip")
-    cleansed = cleanse(retail_lines(spark, data_dir, spread_rows=True))
+    cleansed = cleanse(retail_lines(spark, data_dir))
     cleansed.write.parquet(f"{base}/cleansed")
     written = spark.read.parquet(f"{base}/cleansed")
     csv_sink.write_csv(written, f"{base}/csv", partitions=parts)
@@ -238,23 +239,13 @@ CURRENT_COLUMNS = ["InvoiceNo", "line_no", "StockCode", "Description", "Quantity
                    "UnitPrice", "CustomerID", "Country", "extract_id", "arrived_at"]
 
 
-#: Invoices per warehouse partition of current lines (invoice numbers are issued in time order).
-INVOICES_PER_PARTITION = 2_000
-
-
-def invoice_block(invoices_per_partition: int = INVOICES_PER_PARTITION) -> F.Column:
-    """Partition of a line: its invoice number's digits divided into blocks (null when no digits)."""
-    digits = F.regexp_extract(F.col("InvoiceNo"), "[0-9]+", 0)
-    return F.floor(F.nullif(digits, F.lit("")).try_cast("decimal(38,0)") / F.lit(invoices_per_partition)).cast("bigint")
-
-
 def current_lines_table(spark: SparkSession, root: str, name: str,
-                        invoices_per_partition: int = INVOICES_PER_PARTITION) -> PartitionedKeyedTable:
+                        invoices_per_partition: int = INVOICES_PER_BLOCK) -> PartitionedKeyedTable:
     """The warehouse table of current source lines, keyed by (InvoiceNo, line_no), partitioned by invoice block."""
     return PartitionedKeyedTable(spark, root, name, LINE_KEYS, DELIVERY_ORDER, invoice_block(invoices_per_partition))
 
 
-def apply_deliveries(table: PartitionedKeyedTable, deliveries: DataFrame, stage: str) -> bool:
+def apply_deliveries(table: PartitionedKeyedTable, deliveries: DataFrame) -> bool:
     """Merge every delivery not yet in the table's ledger; False when none was pending.
 
     All pending deliveries are merged in one commit: for each line the delivery latest by
@@ -262,12 +253,12 @@ def apply_deliveries(table: PartitionedKeyedTable, deliveries: DataFrame, stage:
     only the invoice blocks they touch are rewritten. The ledger of applied extract ids (one row
     per delivery) is broadcast for the anti-join after a size check.
     """
-    done = broadcast_if_small(table.applied().withColumnRenamed("batch_id", "extract_id"))
+    done = broadcast_if_small(table.versions.applied().withColumnRenamed("batch_id", "extract_id"))
     pending = deliveries.join(done, "extract_id", "left_anti").select(*CURRENT_COLUMNS)
     ids = pending.select("extract_id").distinct()
     if ids.isEmpty():
         return False
-    table.merge(pending, ids, stage)
+    table.merge(pending, ids)
     return True
 
 
@@ -275,7 +266,7 @@ def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every extract delivery to the current-lines warehouse table; return its content."""
     base = run_dir(spark, "incremental_sales_load")
     table = current_lines_table(spark, f"{base}/lines", unique_name("current_lines"))
-    apply_deliveries(table, retail_arrivals(spark, data_dir), f"{base}/stage-1")
+    apply_deliveries(table, retail_arrivals(spark, data_dir))
     return table.read().select(*CURRENT_COLUMNS)
 
 
@@ -284,10 +275,9 @@ def restart_after_stop(spark: SparkSession, data_dir: str, stop_before: str = "2
     base, name = run_dir(spark, "restart_after_stop"), unique_name("current_lines")
     arrivals = retail_arrivals(spark, data_dir)
     first = current_lines_table(spark, f"{base}/lines", name)
-    apply_deliveries(first, arrivals.where(F.col("arrived_at") < F.lit(stop_before).cast("timestamp_ntz")),
-                     f"{base}/stage-1")
+    apply_deliveries(first, arrivals.where(F.col("arrived_at") < F.lit(stop_before).cast("timestamp_ntz")))
     resumed = current_lines_table(spark, f"{base}/lines", name)
-    apply_deliveries(resumed, arrivals, f"{base}/stage-2")
+    apply_deliveries(resumed, arrivals)
     return resumed.read().select(*CURRENT_COLUMNS)
 
 

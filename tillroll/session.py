@@ -102,18 +102,3 @@ def ship_package(spark: SparkSession, package: str = "tillroll") -> None:
     archive = shutil.make_archive(os.path.join(out, package), "zip", os.path.dirname(pkg_dir), package)
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over the cluster's cores when the input has too few partitions to use them.
-
-    A large table read from many files already has more partitions than cores and is returned
-    unchanged; a small or unsplittable input (one file with two row groups) is spread before
-    CPU-heavy per-row work such as parsing text. Column pruning and filters still reach the scan.
-    """
-    if df.isStreaming:
-        return df
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > target:
-        return df
-    return df.repartition(target)

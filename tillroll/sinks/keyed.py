@@ -1,164 +1,155 @@
-"""A keyed table kept as immutable versions, with a ledger of the batches already applied.
+"""Keyed tables where the latest row of a key wins, with a ledger of the batches already applied.
 
-Without a table format that supports MERGE, an upsert is copy-on-write: each commit writes a new
-version folder holding the merged rows and the ledger of applied batch ids. A version counts
-only once its ledger has been written completely, so a job stopped at any point leaves the last
-complete version current, and a restart re-applies exactly the batches that ledger lacks.
-The merge is order-independent: for each key the row with the largest ordering value wins, so
-batches may be applied in any grouping or order and give the same table.
+Without a table format that supports MERGE, an upsert writes merged rows to new folders and then
+publishes them. Nothing that is published is ever changed or deleted, and data and ledger become
+current together, by the last file of one small write: a job stopped at any point leaves the last
+complete version current, and a restart applies exactly the batches that its ledger lacks. The merge
+does not depend on order: for each key the row with the largest ordering value wins, so batches may
+be applied in any grouping or order and give the same table.
 
-One merge rewrites the table once, however many batches it applies, so incremental loads apply
+One merge rewrites what it touches once, however many batches it applies, so incremental loads apply
 all pending batches in one commit rather than one commit per batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.session import broadcast_if_small, list_dirs, path_exists
-from tillroll.sinks.warehouse import attach_table, overwrite_partitions
-
-LEDGER_SCHEMA = StructType([StructField("batch_id", LongType())])
 
 
-def latest_rows(df: DataFrame, keys: list[str], order: list[str], sums: list[str] = ()) -> DataFrame:
-    """One row per key: the values of the row largest in ``order``, with ``sums`` added up.
+def latest_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the values of the row largest in ``order``.
 
     Exact repeats collapse. The winner is chosen by one aggregation, so a key's rows never need
     to be sorted or gathered as a group.
     """
-    value_cols = [c for c in df.columns if c not in keys and c not in sums]
-    winner = F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_w")
-    aggs: list[Column] = [winner] + [F.sum(c).alias(c) for c in sums]
-    out = df.groupBy(*keys).agg(*aggs)
-    return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols], *sums)
+    values = [c for c in df.columns if c not in keys]
+    out = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_w"))
+    return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
-def touched_partitions(table: DataFrame, updates: DataFrame, part: str) -> DataFrame:
-    """Rows of ``table`` in the partitions that ``updates`` fall in (the null partition included).
+class Versions:
+    """Numbered folders under ``root``; one counts once its ``ledger`` has been written completely."""
 
-    The distinct partition values of a batch are few; they are broadcast after a size check, and
-    the match is null-safe because a plain join would never select the null partition.
-    """
-    touched = broadcast_if_small(updates.select(F.col(part).alias("_touched")).distinct())
-    return table.join(touched, table[part].eqNullSafe(touched["_touched"]), "left_semi")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(d[1:]) for d in list_dirs(self.spark, self.root) if d.startswith("v") and d[1:].isdigit())
 
-class KeyedTable:
-    """Latest-wins table keyed by ``keys``, ordered by ``order`` columns, stored under ``root``.
+    def path(self, version: int, part: str) -> str:
+        return f"{self.root}/v{version:08d}/{part}"
 
-    ``sums`` are columns added up across merges instead of replaced (running counts).
-    ``catalog_name`` registers the current version as a catalog table after every commit.
-    ``buckets`` hash-partitions each version by key so its files are evenly sized.
-    """
+    def current(self) -> int | None:
+        for v in reversed(self._numbers()):
+            if path_exists(self.spark, self.path(v, "ledger/_SUCCESS")):
+                return v
+        return None
+
+    def next(self) -> int:
+        """Past every folder, complete or not: what a stopped job left is ignored, never overwritten."""
+        return max(self._numbers(), default=0) + 1
+
+    def applied(self) -> DataFrame:
+        """The ids of the batches that the current version holds."""
+        v = self.current()
+        return self.spark.createDataFrame([], "batch_id long") if v is None else self.spark.read.parquet(self.path(v, "ledger"))
+
+    def holds(self, batch_id: int) -> bool:
+        return not self.applied().where(F.col("batch_id") == batch_id).isEmpty()
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], order: list[str],
-                 sums: list[str] | None = None, catalog_name: str | None = None, buckets: int | None = None):
-        self.spark, self.root, self.keys, self.order = spark, root.rstrip("/"), keys, order
-        self.sums = sums or []
-        self.catalog_name = catalog_name
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _versions(self, complete: bool = True) -> list[int]:
-        found = []
-        for d in list_dirs(self.spark, self.root):
-            if not (d.startswith("v") and d[1:].isdigit()):
-                continue
-            if not complete or path_exists(self.spark, f"{self.root}/{d}/ledger/_SUCCESS"):
-                found.append(int(d[1:]))
-        return sorted(found)
-
-    def current_version(self) -> int | None:
-        v = self._versions()
-        return v[-1] if v else None
-
-    def _path(self, v: int, part: str) -> str:
-        return f"{self.root}/v{v:08d}/{part}"
+    def publish(self, version: int, batch_ids: list[int] | DataFrame) -> None:
+        """Make ``version`` current, with ``batch_ids`` added to the ledger."""
+        new = (batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id"))
+               if isinstance(batch_ids, DataFrame)
+               else self.spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id long"))
+        self.applied().unionByName(new).distinct().coalesce(1).write.parquet(self.path(version, "ledger"))
+
+
+class KeyedTable:
+    """A small latest-wins table, rewritten whole by each merge."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], order: list[str]):
+        self.spark, self.keys, self.order = spark, keys, order
+        self.versions = Versions(spark, root)
 
     def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(self._path(v, "data"))
+        v = self.versions.current()
+        return None if v is None else self.spark.read.parquet(self.versions.path(v, "data"))
 
-    def applied(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.parquet(self._path(v, "ledger"))
-
-    def merge(self, updates: DataFrame, batch_ids: list[int] | DataFrame) -> int:
-        """Apply ``updates`` (rows of the table's schema) and record ``batch_ids`` as applied.
-
-        Returns the new version number. Exact repeats collapse; for each key the largest
-        ``order`` wins and ``sums`` accumulate.
-        """
-        # Number past every folder, complete or not: a version left half-written by a stopped job is
-        # ignored, never overwritten.
-        new_v = max(self._versions(complete=False), default=0) + 1
-        current = self.read()
-        merged_in = updates if current is None else current.unionByName(updates.select(*current.columns))
-        merged = latest_rows(merged_in, self.keys, self.order, self.sums).repartition(self.buckets, *self.keys)
-        merged.write.parquet(self._path(new_v, "data"))
-        if isinstance(batch_ids, DataFrame):
-            new_ids = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id"))
-        else:
-            new_ids = self.spark.createDataFrame([(int(b),) for b in batch_ids], LEDGER_SCHEMA)
-        ledger = self.applied().unionByName(new_ids).distinct()
-        ledger.coalesce(1).write.parquet(self._path(new_v, "ledger"))
-        self._register(new_v)
-        return new_v
-
-    def _register(self, v: int) -> None:
-        if not self.catalog_name:
-            return
-        loc = self._path(v, "data")
-        if self.spark.catalog.tableExists(self.catalog_name):
-            self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION '{loc}'")
-            self.spark.catalog.refreshTable(self.catalog_name)
-        else:
-            self.spark.catalog.createTable(self.catalog_name, path=loc, source="parquet")
+    def merge(self, updates: DataFrame, batch_ids: list[int] | DataFrame) -> None:
+        """Apply ``updates`` (rows of the table's schema) and record ``batch_ids`` as applied."""
+        version, current = self.versions.next(), self.read()
+        rows = updates if current is None else current.unionByName(updates.select(*current.columns))
+        latest_rows(rows, self.keys, self.order).write.parquet(self.versions.path(version, "data"))
+        self.versions.publish(version, batch_ids)
 
 
 class PartitionedKeyedTable:
-    """Latest-wins catalog table whose merges rewrite only the partitions their keys fall in.
+    """A latest-wins table whose merges rewrite only the partitions their keys fall in.
 
     ``partition_of`` maps a row to a partition value using key columns only (so a key never moves
     between partitions), preferably one that follows time, such as blocks of invoice numbers: a
-    daily batch then touches a few recent partitions, and Spark's dynamic partition overwrite
-    replaces just those. The merged rows of the touched partitions are staged first, because a
-    table cannot be overwritten while it is being read.
-
-    The ledger of applied batch ids is appended after the data. A stop between the two re-applies
-    those batches on restart, which is harmless: a latest-wins merge of rows already merged
-    changes nothing.
+    daily batch then touches a few recent partitions. Each merge writes those to a folder of its own.
+    A version is a list of where every partition lies, one row each, so publishing costs as much as
+    there are partitions. The current version is the view ``name`` in the catalog.
     """
 
-    PART = "_part"
+    PART, MERGE = "_part", "_merge"
 
     def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str], order: list[str],
                  partition_of: Column):
         self.spark, self.root, self.name = spark, root.rstrip("/"), name
-        self.keys, self.order, self.partition_of = keys, order, partition_of
+        self.keys, self.order = keys, order
+        # The letter keeps readers of the folder names from taking a value for a number; null is "p".
+        self.partition_of = F.concat(F.lit("p"), F.coalesce(partition_of.cast("string"), F.lit("")))
+        self.versions = Versions(spark, f"{self.root}/versions")
 
-    def exists(self) -> bool:
-        return attach_table(self.spark, self.name, f"{self.root}/data")
+    def _places(self) -> DataFrame | None:
+        v = self.versions.current()
+        return None if v is None else self.spark.read.parquet(self.versions.path(v, "places"))
 
-    def read(self) -> DataFrame | None:
-        return self.spark.table(self.name).drop(self.PART) if self.exists() else None
+    def _rows(self, places: DataFrame) -> DataFrame:
+        """The rows that lie at ``places``; other folders are pruned from the scan."""
+        data = self.spark.read.parquet(f"{self.root}/data")
+        return data.join(broadcast_if_small(places), [self.MERGE, self.PART], "left_semi").drop(self.MERGE, self.PART)
 
-    def applied(self) -> DataFrame:
-        if not path_exists(self.spark, f"{self.root}/ledger/_SUCCESS"):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/ledger")
-
-    def merge(self, updates: DataFrame, batch_ids: DataFrame, stage: str) -> None:
-        """Merge ``updates`` into the partitions they touch and record ``batch_ids``; ``stage`` is a fresh folder."""
-        incoming = updates.withColumn(self.PART, self.partition_of)
-        if self.exists():
-            current = touched_partitions(self.spark.table(self.name), incoming, self.PART)
-            incoming = current.unionByName(incoming.select(*current.columns))
-        latest_rows(incoming, self.keys, self.order).write.parquet(stage)
-        overwrite_partitions(self.spark.read.parquet(stage), self.name, self.PART, f"{self.root}/data")
-        ids = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id"))
-        ids.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
+    def read(self) -> DataFrame | None:
+        places = self._places()
+        return None if places is None else self._rows(places)
+
+    def touched(self, updates: DataFrame) -> DataFrame | None:
+        """The table's rows in the partitions that ``updates`` fall in (that of null included)."""
+        places = self._places()
+        if places is None:
+            return None
+        return self._rows(places.join(updates.select(self.partition_of.alias(self.PART)), self.PART, "left_semi"))
+
+    def merge(self, updates: DataFrame, batch_ids: list[int] | DataFrame) -> None:
+        """Merge ``updates`` into the partitions they touch and record ``batch_ids`` as applied."""
+        before, old = self._places(), self.touched(updates)
+        rows = updates if old is None else old.unionByName(updates.select(*old.columns))
+        merge = f"m{uuid.uuid4().hex}"
+        target = f"{self.root}/data/{self.MERGE}={merge}"
+        (latest_rows(rows, self.keys, self.order).withColumn(self.PART, self.partition_of)
+         .hint("rebalance", self.PART).write.partitionBy(self.PART).parquet(target))
+        new = self.spark.read.parquet(target).select(self.PART).distinct().withColumn(self.MERGE, F.lit(merge))
+        if before is not None:
+            new = before.join(new, self.PART, "left_anti").unionByName(new)
+        version = self.versions.next()
+        new.coalesce(1).write.parquet(self.versions.path(version, "places"))
+        self.versions.publish(version, batch_ids)
+        self.register()
+
+    def register(self) -> None:
+        """Point the catalog's view at the current version, as after a restart in a new session."""
+        v = self.versions.current()
+        if v is not None:
+            self.spark.sql(f"""
+                CREATE OR REPLACE VIEW {self.name} AS SELECT d.* EXCEPT ({self.PART}, {self.MERGE})
+                FROM parquet.`{self.root}/data` d LEFT SEMI JOIN parquet.`{self.versions.path(v, "places")}` p
+                ON d.{self.MERGE} = p.{self.MERGE} AND d.{self.PART} = p.{self.PART}""")

@@ -8,6 +8,7 @@ and body text. No authentication, paging or retries.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -26,13 +27,14 @@ OUTPUT_FIELDS = "status int, body string"
 def http_get(url: str, timeout: float) -> tuple:
     """GET ``url``; returns (status, body text or None). ``file://`` URLs answer 200 with their content."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            data = resp.read()
-            status = getattr(resp, "status", None) or 200
-    except urllib.error.HTTPError as err:
-        data = err.read() if err.fp is not None else None
-        status = err.code
-    except (urllib.error.URLError, OSError, ValueError):
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                data = resp.read()
+                status = getattr(resp, "status", None) or 200
+        except urllib.error.HTTPError as err:
+            data = err.read() if err.fp is not None else None
+            status = err.code
+    except (http.client.HTTPException, OSError, ValueError):  # also a connection cut inside a body
         return None, None
     if data is None or len(data) == 0 and status != 200:
         return status, None
