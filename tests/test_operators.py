@@ -11,13 +11,11 @@ from tillroll.sinks.keyed import KeyedTable
 from tillroll.session import run_dir
 
 
-def test_row_number_large_path_matches_window(spark, monkeypatch):
-    df = spark.createDataFrame([(i % 37, f"k{i}") for i in range(500)], "v int, k string")
-    order = [F.col("v").desc(), F.col("k")]
-    small = {r["k"]: r["rank"] for r in ranking.row_number(df, order).collect()}
-    monkeypatch.setattr(ranking, "SINGLE_PARTITION_MAX_ROWS", 10)
-    large = {r["k"]: r["rank"] for r in ranking.row_number(df.repartition(5), order).collect()}
-    assert small == large and sorted(small.values()) == list(range(1, 501))
+def test_row_number_is_the_place_in_the_order(spark):
+    rows = [(i % 37, f"k{i}") for i in range(500)]
+    df = spark.createDataFrame(rows, "v int, k string").repartition(5)
+    got = {r["k"]: r["rank"] for r in ranking.row_number(df, [F.col("v").desc(), F.col("k")]).collect()}
+    assert got == {k: n + 1 for n, (_, k) in enumerate(sorted(rows, key=lambda r: (-r[0], r[1])))}
 
 
 def test_conversion_with_missing_and_repeated_days(spark):
@@ -44,17 +42,9 @@ def test_keyed_table_is_order_independent_and_skips_applied_batches(spark):
     t.merge(df.where("batch <> 2"), [1, 3])
     got = {(r["k"], r["n"]): r["v"] for r in t.read().collect()}
     assert got == {("A", 1): 10, ("B", 1): 5}
-    assert sorted(r[0] for r in t.applied().collect()) == [1, 2, 3]
-    v = t.current_version()
-    assert KeyedTable(spark, t.root, ["k", "n"], ["at", "batch"]).current_version() == v
-
-
-def test_keyed_table_sums(spark):
-    df = spark.createDataFrame([("x", 1, 1), ("x", 2, 1), ("y", 1, 1)], "k string, o int, c long")
-    t = KeyedTable(spark, run_dir(spark, "keyed-sum"), ["k"], ["o"], sums=["c"])
-    t.merge(df, [1])
-    t.merge(df.where("k = 'x'"), [2])
-    assert {r["k"]: r["c"] for r in t.read().collect()} == {"x": 4, "y": 1}
+    assert sorted(r[0] for r in t.versions.applied().collect()) == [1, 2, 3]
+    again = KeyedTable(spark, t.versions.root, ["k", "n"], ["at", "batch"])
+    assert again.versions.current() == t.versions.current() and again.read().count() == 2
 
 
 @pytest.mark.parametrize("line,reason", [

@@ -9,28 +9,32 @@ from tillroll.sources.csvfiles import READ_OPTIONS
 
 #: Types that a column may turn out to have, the narrowest first; text is what remains.
 CANDIDATES = ("int", "bigint", "double", "boolean", "date", "timestamp_ntz")
-#: Numbers are plain decimals: no blanks, hexadecimal digits or names such as NaN.
-SHAPES = {"int": r"^[+-]?[0-9]+\z", "bigint": r"^[+-]?[0-9]+\z", "double": r"^[+-]?[0-9]*\.?[0-9]+([eE][+-]?[0-9]+)?\z",
-          "boolean": r"^(?i:true|false)\z", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-          "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}"}
+#: How their values are written, which is narrower than what a cast accepts: no blanks around them, for one.
+DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+SHAPES = {
+    "int": r"^[+-]?[0-9]+\z",
+    "bigint": r"^[+-]?[0-9]+\z",
+    "double": r"^(?:NaN|[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z",
+    "boolean": r"^(?i:true|false)\z",
+    "date": rf"^{DAY}\z",
+    "timestamp_ntz": rf"^{DAY}[ T][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]+)?)?\z",
+}
 
 
 def infer_types(texts: DataFrame) -> DataFrame:
     """``texts`` with each string column cast to the narrowest type that reads every value of it.
 
-    Nulls and empty texts say nothing about a type; a column without any other value stays text. In a
-    typed column, empty texts become null.
+    Nulls say nothing about a type; a column of nulls stays text, and so does one with an empty text.
     """
     def fits(c: str, kind: str):
-        value = F.nullif(F.col(c), F.lit(""))
-        return F.bool_and(F.when(value.isNotNull(), value.rlike(SHAPES[kind]) & value.try_cast(kind).isNotNull()))
+        return F.bool_and(F.when(F.col(c).isNotNull(), F.col(c).rlike(SHAPES[kind]) & F.col(c).try_cast(kind).isNotNull()))
 
     columns = [f"`{c}`" for c, kind in texts.dtypes if kind == "string"]
     if not columns:
         return texts
     checks = texts.agg(*[fits(c, k).alias(f"{i} {k}") for i, c in enumerate(columns) for k in CANDIDATES]).first()
     found = {c.strip("`"): next((k for k in CANDIDATES if checks[f"{i} {k}"]), None) for i, c in enumerate(columns)}
-    return texts.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).try_cast(found[c]).alias(c) if found.get(c)
+    return texts.select(*[F.col(f"`{c}`").cast(found[c]).alias(c) if found.get(c)
                           else F.col(f"`{c}`") for c in texts.columns])
 
 
