@@ -1,6 +1,7 @@
 """Quality, licences, tokens, likelihood and URLs, against the plain definition of each."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -45,7 +46,10 @@ def test_discriminant_is_the_density_ratio(spark):
 def test_license_notices(spark):
     known = Templates(TEMPLATES, 0.8)
     text = "Some words.\nreleased under the MIT licence\n\nLicensed under the Apache License,\nVersion 2.0\nend of it all"
-    assert [(m["license"], m["notice"]) for m in find_notices(text, known)] == [("MIT", "released under the MIT licence")]
+    assert [(m["license"], m["notice"]) for m in find_notices(text, known)] == [
+        ("MIT", "released under the MIT licence"), ("Apache-2.0", "Licensed under the Apache License,\nVersion 2.0")]
+    inside = "Photos are from our site. Licensed under the MIT License. Please send remarks by post."
+    assert [(m["license"], m["notice"]) for m in find_notices(inside, known)] == [("MIT", "Licensed under the MIT License")]
     short = text.removesuffix("\nend of it all")
     assert [m["license"] for m in find_notices(short, known)] == ["MIT", "Apache-2.0"]
     rows = documents() + [(900, short, "a", 9, "k", "s", 7)] * 2
@@ -54,16 +58,21 @@ def test_license_notices(spark):
 
 
 def test_size_bounds_lose_no_template():
-    """Every passage finds what a comparison with all templates finds."""
-    known = Templates(TEMPLATES, 0.8)
-    for texts in TEMPLATES.values():
-        for text in texts:
-            for extra in range(4):
-                passage = normal_words(text) + ["more"] * extra
-                own = Counter(zip(passage, passage[1:]))
-                best = max(2 * (own & pairs).total() / (len(passage) - 1 + size) for _, size, pairs in known.known)
-                found = known.best([passage])
-                assert (found[0] if found else 0) == pytest.approx(best if best >= 0.8 else 0)
+    """Every text has a notice exactly if a comparison of all its passages with all templates finds one."""
+    known, rng = Templates(TEMPLATES, 0.8), random.Random(3)
+    for text in (text for texts in TEMPLATES.values() for text in texts if len(text) < 150):
+        for changes in range(5):
+            words = ["some", "of", "the"] + normal_words(text) + ["under", "the", "more"]
+            for _ in range(changes):
+                words[rng.randrange(3, len(words) - 3)] = rng.choice(["the", "license", "odd"])
+            best = 0
+            for a in range(len(words) - 1):
+                for b in range(a + 2, len(words) + 1):
+                    own = Counter(zip(words[a:b], words[a + 1:b]))
+                    best = max(best, *(2 * (own & pairs).total() / (b - a - 1 + size) for _, size, pairs in known.known
+                                       if size < 60))
+            found = find_notices(" ".join(words), known)
+            assert bool(found) == (best >= 0.8) and all(0.8 <= m["similarity"] <= best + 1e-9 for m in found)
 
 
 def test_tokens_equal_the_library(spark):

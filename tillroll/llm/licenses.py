@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.session import ship_package
 from tillroll.sources.tables import read_table
 
+WORD = re.compile(r"[^\W_]+")
 #: Wordings by which texts state their licence.
 TEMPLATES = {
     "Apache-2.0": [
@@ -62,61 +66,118 @@ TEMPLATES = {
 
 
 def normal_words(text: str) -> list[str]:
-    """Letters and digits in lower case, with one spelling of licence."""
-    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+    """Letters and digits in lower case, with one spelling of licence; as many words as ``WORD`` finds."""
+    return " ".join(WORD.findall(text)).lower().replace("licence", "license").split()
 
 
 class Templates:
-    """Templates by size, so that a passage meets only those that can be similar enough to it."""
+    """The word bigrams of templates, to find all passages that are similar enough to one.
+
+    If a passage of n bigrams and a template of m share s, their Dice coefficient is 2 s / (n + m).
+    As s is at most n, a similar passage holds a certain part of the template's bigrams (``needed``)
+    and is not longer than ``longest``.
+    """
 
     def __init__(self, templates: dict[str, list[str]], least: float):
         self.least = least
         self.known = [(name, len(words) - 1, Counter(pairwise(words)))
                       for name, texts in sorted(templates.items()) for words in map(normal_words, texts)]
-        # Two passages of a and b bigrams share min(a, b) at most, so their sizes bound the coefficient.
-        self.largest = int(max((size for _, size, _ in self.known), default=0) * (2 - least) / least) + 1
-        self.by_size = [[t for t in self.known if 2 * min(size, t[1]) / max(size + t[1], 1) >= least]
-                        for size in range(self.largest + 1)]
-
-    def best(self, lines: list[list[str]]) -> tuple[float, str] | None:
-        """The most similar template of a passage, if it is similar enough: (coefficient, name)."""
-        size = sum(map(len, lines)) - 1
-        if size < 1 or size > self.largest or not self.by_size[size]:
+        self.words = {w: i for i, w in enumerate(sorted({w for *_, pairs in self.known for p in pairs for w in p}))}
+        coded = [{self.words[a] * len(self.words) + self.words[b]: n for (a, b), n in pairs.items()}
+                 for *_, pairs in self.known]
+        self.codes = np.array(sorted(set().union(*coded)), dtype=np.int64)
+        self.counts = np.array([[pairs.get(c, 0) for pairs in coded] for c in self.codes.tolist()], dtype=np.int32)
+        sizes = np.array([size for _, size, _ in self.known])
+        self.needed = np.ceil(sizes * least / (2 - least) - 1e-9)
+        self.longest = np.floor(sizes * (2 - least) / least + 1e-9).astype(int)
+
+    def bigrams(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where templates' bigrams stand in a text, and which they are."""
+        if len(words) < 2 or not len(self.codes):
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        ids = np.array([self.words.get(w, -1) for w in words], dtype=np.int64)
+        places = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
+        codes = ids[places] * len(self.words) + ids[places + 1]
+        which = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        known = self.codes[which] == codes
+        return places[known], which[known]
+
+    def passages(self, words: list[str]) -> list[tuple[int, float, int, int, str]]:
+        """Passages that do not overlap: (bigrams shared, coefficient, first word, end, name).
+
+        Of overlapping ones, that with the most shared bigrams stays, then the most similar one.
+        """
+        places, which = self.bigrams(words)
+        if not len(places):
+            return []
+        searches, heap, kept = [], [], []
+        for t in np.flatnonzero(self.counts[np.unique(which)].sum(axis=0) >= self.needed):
+            search = Search(self, t, places, which)
+            heap += [(*found, len(searches), i) for i in search.starts() if (found := search.best(i, len(words)))]
+            searches.append(search)
+        heapify(heap)
+        while heap:
+            shared, score, first, end, name, search, i = heappop(heap)
+            after = bisect_left(kept, (first,))
+            if after and kept[after - 1][1] > first or after < len(kept) and kept[after][0] == first:
+                continue
+            if after < len(kept) and kept[after][0] < end:
+                if found := searches[search].best(i, kept[after][0]):
+                    heappush(heap, (*found, search, i))
+                continue
+            kept.insert(after, (first, end, -shared, -score, name))
+        return [(shared, score, first, end, name) for first, end, shared, score, name in kept]
+
+
+class Search:
+    """The passages of one text that are similar to one template; they start and end with its bigrams."""
+
+    def __init__(self, templates: Templates, t: int, places: np.ndarray, which: np.ndarray):
+        own = templates.counts[which, t] > 0
+        self.places, which = places[own], which[own]
+        self.name, self.size, _ = templates.known[t]
+        self.least, self.needed = templates.least, templates.needed[t]
+        self.ends = np.searchsorted(self.places, self.places + templates.longest[t])
+        # A bigram counts as often as the template has it: not if so many more stand between it and the start.
+        self.full, seen = np.full(len(which), -1), defaultdict(list)
+        for i, (code, most) in enumerate(zip(which.tolist(), templates.counts[which, t].tolist())):
+            if len(seen[code]) >= most:
+                self.full[i] = seen[code][-most]
+            seen[code].append(i)
+
+    def starts(self) -> list[int]:
+        return np.flatnonzero(self.ends - np.arange(len(self.ends)) >= self.needed).tolist()
+
+    def best(self, i: int, limit: int) -> tuple[int, float, int, int, str] | None:
+        """The most similar passage from bigram ``i`` that ends by word ``limit``, with negative figures for sorting."""
+        places = self.places[i:self.ends[i]]
+        places = places[:np.searchsorted(places, limit - 1)]
+        if len(places) < self.needed:
+            return None
+        shared = np.cumsum(self.full[i:i + len(places)] < i)
+        scores = 2 * shared / (places - places[0] + 1 + self.size)
+        k = int(scores.argmax())
+        if scores[k] < self.least:
             return None
-        own = Counter(pairwise([w for line in lines for w in line]))
-        scores = [(2 * (own & pairs).total() / (size + other), name) for name, other, pairs in self.by_size[size]]
-        score, name = max(scores, key=lambda s: s[0])
-        return (score, name) if score >= self.least else None
+        return -int(shared[k]), -float(scores[k]), int(places[0]), int(places[k]) + 2, self.name
 
 
 def find_notices(text: str | None, templates: Templates) -> list[dict]:
-    """Notices among a text's lines, its paragraphs and the text as a whole; of overlapping ones the best."""
-    if not text:
+    """The notices in a text, wherever they start and end, in order."""
+    found = templates.passages(normal_words(text)) if text else []
+    if not found:
         return []
-    lines, words, start = text.split("\n"), [], 0
-    spans = []
-    for line in lines:
-        words.append(normal_words(line))
-        spans.append((start, start + len(line)))
-        start += len(line) + 1
-    breaks = [-1, *(i for i, w in enumerate(words) if not w), len(lines)]
-    paragraphs = [(a + 1, b) for a, b in pairwise(breaks) if b - a > 2]
-    passages = [(i, i + 1) for i in range(len(lines))] + paragraphs + ([(0, len(lines))] if len(breaks) > 2 else [])
-    found = [(*match, a, b) for a, b in passages if (match := templates.best(words[a:b]))]
-    kept = []
-    for score, name, a, b in sorted(found, key=lambda f: (-f[0], f[2], f[3])):
-        if all(b <= k["first"] or a >= k["last"] for k in kept):
-            kept.append({"license": name, "similarity": score, "start": spans[a][0], "end": spans[b - 1][1],
-                         "notice": text[spans[a][0]:spans[b - 1][1]], "first": a, "last": b})
-    return sorted(({k: v for k, v in m.items() if k not in ("first", "last")} for m in kept), key=lambda m: m["start"])
+    spans = [m.span() for m in WORD.finditer(text)]
+    return [{"license": name, "similarity": score, "start": spans[first][0], "end": spans[end - 1][1],
+             "notice": text[spans[first][0]:spans[end - 1][1]]} for _, score, first, end, name in found]
 
 
 def scan_licenses(docs: DataFrame, least: float = 0.8, templates: dict[str, list[str]] = TEMPLATES,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per licence notice: doc_id, license, similarity, start, end and notice.
 
-    A notice is a line, a paragraph or a whole text whose word bigrams have a Dice coefficient of
-    ``least`` or more with a template. ``start`` and ``end`` are character positions from 0, and
+    A notice is a passage whose word bigrams have a Dice coefficient of ``least`` or more with a
+    template. It may stand inside a line or run over several. ``start`` and ``end`` are character positions from 0, and
     ``notice`` is the text between them. Texts without a notice, null and empty ones give no row;
     repeated rows each give theirs.
     """
