@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import SCHEMA, documents
 from tillroll.llm.bpe import OTHER_SCRIPTS, WORDS, decode_documents, encode_documents, tokenizer_file
-from tillroll.llm.licenses import TEMPLATES, Templates, find_notices, normal_words, scan_licenses
+from tillroll.llm.licenses import (HEADERS, TEMPLATES, Templates, all_templates, find_notices, full_texts,
+                                   normal_words, scan_licenses)
 from tillroll.llm.ppm import EDGE, score_texts
 from tillroll.llm.quality import Discriminant, document_quality, fit
 from tillroll.llm.urls import RULES, judge_urls, train
@@ -57,6 +58,15 @@ def test_license_notices(spark):
     assert [r.doc_id for r in got] == [900] * 4 and all(short[r.start:r.end] == r.notice for r in got)
 
 
+def test_full_texts_and_headers_inside_documents():
+    known = Templates(all_templates(), 0.8)
+    texts = [*full_texts().items(), *((name, t) for name, headers in HEADERS.items() for t in headers)]
+    assert {name for name, _ in texts} >= TEMPLATES.keys() - {"all rights reserved"}
+    for name, text in texts:
+        found = find_notices(f"A program for the garden, by its owner.\n{text}\nThe end of the page.", known)
+        assert [m["license"] for m in found] == [name] and len(found[0]["notice"]) > 0.95 * len(text.strip())
+
+
 def test_size_bounds_lose_no_template():
     """Every text has a notice exactly if a comparison of all its passages with all templates finds one."""
     known, rng = Templates(TEMPLATES, 0.8), random.Random(3)

@@ -6,6 +6,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from heapq import heapify, heappop, heappush
+from importlib.resources import files
 from itertools import pairwise
 
 import numpy as np
@@ -65,11 +66,47 @@ TEMPLATES = {
 }
 
 
+#: The notice that the GNU licences ask for at the top of each file.
+GNU_HEADER = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+    "later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+    "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public "
+    "License for more details. You should have received a copy of the GNU General Public License along with this "
+    "program; if not, ")
+HEADERS = {
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS "
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License.",
+    ],
+    "GPL-2.0": [GNU_HEADER.format(2) + "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, "
+                "Boston, MA 02110-1301 USA."],
+    "GPL-3.0": [GNU_HEADER.format(3) + "see <https://www.gnu.org/licenses/>."],
+}
+
+
+def full_texts() -> dict[str, str]:
+    """The whole text of each licence, from the package's folder ``license_texts``."""
+    folder = files("tillroll.llm") / "license_texts"
+    return {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in folder.iterdir()}
+
+
 def normal_words(text: str) -> list[str]:
     """Letters and digits in lower case, with one spelling of licence; as many words as ``WORD`` finds."""
     return " ".join(WORD.findall(text)).lower().replace("licence", "license").split()
 
 
+def all_templates() -> dict[str, list[str]]:
+    """One-line notices, file headers and full texts by licence."""
+    texts = full_texts()
+    return {name: TEMPLATES.get(name, []) + HEADERS.get(name, []) + ([texts[name]] if name in texts else [])
+            for name in TEMPLATES | texts}
+
+
 class Templates:
     """The word bigrams of templates, to find all passages that are similar enough to one.
 
@@ -172,17 +209,18 @@ def find_notices(text: str | None, templates: Templates) -> list[dict]:
              "notice": text[spans[first][0]:spans[end - 1][1]]} for _, score, first, end, name in found]
 
 
-def scan_licenses(docs: DataFrame, least: float = 0.8, templates: dict[str, list[str]] = TEMPLATES,
+def scan_licenses(docs: DataFrame, least: float = 0.8, templates: dict[str, list[str]] | None = None,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per licence notice: doc_id, license, similarity, start, end and notice.
 
     A notice is a passage whose word bigrams have a Dice coefficient of ``least`` or more with a
     template. It may stand inside a line or run over several. ``start`` and ``end`` are character positions from 0, and
     ``notice`` is the text between them. Texts without a notice, null and empty ones give no row;
-    repeated rows each give theirs.
+    repeated rows each give theirs. Without ``templates``, notices are compared with the one-line
+    notices, file headers and full texts of the licences that this module knows.
     """
     ship_package(docs.sparkSession)
-    known = Templates(templates, least)
+    known = Templates(all_templates() if templates is None else templates, least)
 
     @F.pandas_udf("array<struct<license: string, similarity: double, start: int, end: int, notice: string>>")
     def notices(texts: pd.Series) -> pd.Series:
