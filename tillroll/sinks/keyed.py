@@ -18,17 +18,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import broadcast_if_small, list_dirs, path_exists
+from tillroll.session import list_dirs, path_exists
 
 
-def latest_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the values of the row largest in ``order``.
+def latest_rows(df: DataFrame, keys: list[str], order: list[str], earliest: bool = False) -> DataFrame:
+    """One row per key: the values of the row largest in ``order``, or smallest with ``earliest``.
 
     Exact repeats collapse. The winner is chosen by one aggregation, so a key's rows never need
     to be sorted or gathered as a group.
     """
     values = [c for c in df.columns if c not in keys]
-    out = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_w"))
+    pick = F.min_by if earliest else F.max_by
+    out = df.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_w"))
     return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
@@ -90,66 +91,113 @@ class KeyedTable:
 
 
 class PartitionedKeyedTable:
-    """A latest-wins table whose merges rewrite only the partitions their keys fall in.
+    """A latest-wins table whose merges read and rewrite only the partitions their keys fall in.
 
     ``partition_of`` maps a row to a partition value using key columns only (so a key never moves
     between partitions), preferably one that follows time, such as blocks of invoice numbers: a
     daily batch then touches a few recent partitions. Each merge writes those to a folder of its own.
-    A version is a list of where every partition lies, one row each, so publishing costs as much as
-    there are partitions. The current version is the view ``name`` in the catalog.
+    A version is a list of where every partition lies, one row each, and only the folders it names are
+    ever listed or read. The current version is the view ``name`` in the catalog. With ``earliest``, the
+    first row of a key in ``order`` wins instead of the last.
     """
 
     PART, MERGE = "_part", "_merge"
 
     def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str], order: list[str],
-                 partition_of: Column):
+                 partition_of: Column, earliest: bool = False):
         self.spark, self.root, self.name = spark, root.rstrip("/"), name
-        self.keys, self.order = keys, order
-        # The letter keeps readers of the folder names from taking a value for a number; null is "p".
-        self.partition_of = F.concat(F.lit("p"), F.coalesce(partition_of.cast("string"), F.lit("")))
+        self.keys, self.order, self.earliest = keys, order, earliest
+        # Folder names hold plain characters only; values that become alike share a partition. Null is "p".
+        value = F.coalesce(partition_of.cast("string"), F.lit(""))
+        self.partition_of = F.concat(F.lit("p"), F.regexp_replace(value, "[^A-Za-z0-9_-]", "_"))
         self.versions = Versions(spark, f"{self.root}/versions")
+        self._registered: str | None = None
 
-    def _places(self) -> DataFrame | None:
+    def part(self, name: str) -> DataFrame | None:
+        """What the current version keeps under ``name``: ``places``, or a table that ``commit`` was given."""
         v = self.versions.current()
-        return None if v is None else self.spark.read.parquet(self.versions.path(v, "places"))
+        return None if v is None else self.spark.read.parquet(self.versions.path(v, name))
+
+    def _places(self) -> DataFrame | None:
+        return self.part("places")
+
+    def _folder(self, place) -> str:
+        return f"{self.root}/data/{self.MERGE}={place[self.MERGE]}/{self.PART}={place[self.PART]}"
 
-    def _rows(self, places: DataFrame) -> DataFrame:
-        """The rows that lie at ``places``; other folders are pruned from the scan."""
-        data = self.spark.read.parquet(f"{self.root}/data")
-        return data.join(broadcast_if_small(places), [self.MERGE, self.PART], "left_semi").drop(self.MERGE, self.PART)
+    def _rows(self, places: DataFrame) -> DataFrame | None:
+        """The rows that lie at ``places``, read from their folders alone; None for no places."""
+        folders = [self._folder(place) for place in places.collect()]
+        return self.spark.read.parquet(*folders) if folders else None
 
     def read(self) -> DataFrame | None:
         places = self._places()
         return None if places is None else self._rows(places)
 
-    def touched(self, updates: DataFrame) -> DataFrame | None:
-        """The table's rows in the partitions that ``updates`` fall in (that of null included)."""
+    def parts_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` fall in (that of null included)."""
+        return rows.select(self.partition_of.alias(self.PART)).distinct()
+
+    def rows_in(self, parts: DataFrame) -> DataFrame | None:
+        """The table's rows in the partitions ``parts``, or None if it has none there."""
         places = self._places()
-        if places is None:
-            return None
-        return self._rows(places.join(updates.select(self.partition_of.alias(self.PART)), self.PART, "left_semi"))
+        return None if places is None else self._rows(places.join(parts, self.PART, "left_semi"))
 
-    def merge(self, updates: DataFrame, batch_ids: list[int] | DataFrame) -> None:
-        """Merge ``updates`` into the partitions they touch and record ``batch_ids`` as applied."""
-        before, old = self._places(), self.touched(updates)
+    def touched(self, updates: DataFrame) -> DataFrame | None:
+        """The table's rows in the partitions that ``updates`` fall in."""
+        return self.rows_in(self.parts_of(updates))
+
+    def latest(self, old: DataFrame | None, updates: DataFrame) -> DataFrame:
+        """One row per key of both."""
         rows = updates if old is None else old.unionByName(updates.select(*old.columns))
+        return latest_rows(rows, self.keys, self.order, self.earliest)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write whole partitions to a new folder; returns their places, which count once committed."""
         merge = f"m{uuid.uuid4().hex}"
         target = f"{self.root}/data/{self.MERGE}={merge}"
-        (latest_rows(rows, self.keys, self.order).withColumn(self.PART, self.partition_of)
-         .hint("rebalance", self.PART).write.partitionBy(self.PART).parquet(target))
-        new = self.spark.read.parquet(target).select(self.PART).distinct().withColumn(self.MERGE, F.lit(merge))
+        (rows.withColumn(self.PART, self.partition_of).hint("rebalance", self.PART)
+         .write.partitionBy(self.PART).parquet(target))
+        parts = [(d.removeprefix(f"{self.PART}="), merge) for d in list_dirs(self.spark, target) if d.startswith(self.PART)]
+        return self.spark.createDataFrame(parts, f"{self.PART} string, {self.MERGE} string")
+
+    def commit(self, new: DataFrame, batch_ids: list[int] | DataFrame, **tables: DataFrame) -> None:
+        """Put the places ``new`` in force, and with them small ``tables`` that belong to the version."""
+        before = self._places()
         if before is not None:
             new = before.join(new, self.PART, "left_anti").unionByName(new)
         version = self.versions.next()
-        new.coalesce(1).write.parquet(self.versions.path(version, "places"))
+        for name, table in {"places": new, **tables}.items():
+            table.coalesce(1).write.parquet(self.versions.path(version, name))
         self.versions.publish(version, batch_ids)
         self.register()
 
+    def merge(self, updates: DataFrame, batch_ids: list[int] | DataFrame) -> None:
+        """Merge ``updates`` into the partitions they touch and record ``batch_ids`` as applied."""
+        self.commit(self.store(self.latest(self.touched(updates), updates)), batch_ids)
+
     def register(self) -> None:
-        """Point the catalog's view at the current version, as after a restart in a new session."""
+        """Point the catalog's view at the current version, as after a restart in a new session.
+
+        The view reads a table whose partitions lie where the version says, so that queries list no other folder.
+        """
         v = self.versions.current()
-        if v is not None:
-            self.spark.sql(f"""
-                CREATE OR REPLACE VIEW {self.name} AS SELECT d.* EXCEPT ({self.PART}, {self.MERGE})
-                FROM parquet.`{self.root}/data` d LEFT SEMI JOIN parquet.`{self.versions.path(v, "places")}` p
-                ON d.{self.MERGE} = p.{self.MERGE} AND d.{self.PART} = p.{self.PART}""")
+        places = [] if v is None else self._places().collect()
+        if not places:
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.read().schema)
+        table = f"{self.name}_{uuid.uuid4().hex[:8]}"
+        self.spark.sql(f"CREATE TABLE {table} ({columns}, {self.PART} string) USING parquet PARTITIONED BY ({self.PART}) "
+                       f"LOCATION '{self.root}/data'")
+        self.spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
+            f"PARTITION ({self.PART} = '{p[self.PART]}') LOCATION '{self._folder(p)}'" for p in places))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * EXCEPT ({self.PART}) FROM {table}")
+        if self._registered:
+            self.spark.sql(f"DROP TABLE {self._registered}")  # its rows stay: the folder is not the catalog's
+        self._registered = table
+
+    def superseded(self) -> list[str]:
+        """Folders of earlier merges that the current version no longer reads, for the storage's own clean-up."""
+        used = {self._folder(p) for p in self._places().collect()} if self._places() else set()
+        data = f"{self.root}/data"
+        return [f for m in list_dirs(self.spark, data) for p in list_dirs(self.spark, f"{data}/{m}")
+                if (f := f"{data}/{m}/{p}") not in used]
