@@ -90,7 +90,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001):
                                                     f"{base}/state", f"{base}/ck-counts")
         jobs.await_all(q)
         counts.append((spark.read.parquet(f"{base}/valid").count() + spark.read.parquet(f"{base}/rejected").count(),
-                       spark.read.parquet(f"{base}/converted").count(),
+                       jobs.converted_rows(spark, f"{base}/converted").count(),
                        result().agg({"delivered_rows": "sum"}).first()[0]))
     n = spark.read.parquet(f"{sf0001}/retail_arrivals.parquet").count()
     assert counts[0] == counts[1]
@@ -177,7 +177,8 @@ def test_line_versions_are_compared_by_value(spark, tmp_path):
     big = 2**53 + 1
     batches = [[line(1, None, "LAMP", big), line(1, None, "LAMP", None)] + [line(1, "1", "HOT", 7)] * 50,
                [line(2, "LAMP", None, big), line(2, None, "LAMP", None)] + [line(2, "1", "HOT", 7)] * 50,
-               [line(3, "1", "HOT", 7)] * 50 + [line(3, "1", "HOT", 7, 2)]]
+               [line(3, "1", "HOT", 7)] * 50 + [line(3, "1", "HOT", 7, 2)],
+               [line(0, None, "LAMP", big)]]  # a first delivery that comes last corrects the row
     source, base = str(tmp_path / "in"), run_dir(spark, "versions")
     rates = spark.createDataFrame([(when.date(), 50.0)], "date date, Rate double")
     for rows in batches:
@@ -186,6 +187,6 @@ def test_line_versions_are_compared_by_value(spark, tmp_path):
         jobs.await_all(jobs.start_convert(stream, rates, f"{base}/out", f"{base}/ck"))
     got = jobs.converted_rows(spark, f"{base}/out").collect()
     assert Counter((r.StockCode, r.Description, r.CustomerID, r.Quantity, r.extract_id) for r in got) == Counter([
-        (None, "LAMP", big, 1, 1), (None, "LAMP", None, 1, 1), ("1", "HOT", 7, 1, 1), ("LAMP", None, big, 1, 2),
+        (None, "LAMP", big, 1, 0), (None, "LAMP", None, 1, 1), ("1", "HOT", 7, 1, 1), ("LAMP", None, big, 1, 2),
         ("1", "HOT", 7, 2, 3)])
     assert all(r.THBPrice == 125.0 for r in got)

@@ -83,12 +83,17 @@ def histogram(df: DataFrame, column, bins: int | None = None) -> DataFrame:
             .withColumn("density", density.cast("double")))
 
 
+#: Terms of the kernel's series in a box, and the distance in bandwidths from which a box counts as nothing.
+KERNEL_TERMS, KERNEL_REACH = 20, 9
+
+
 def density_curve(df: DataFrame, column, points: int = DENSITY_POINTS) -> DataFrame:
-    """Gaussian kernel density on a fixed grid, bandwidth by Scott's rule (s n^(-1/5)).
+    """Gaussian kernel density on a fixed grid, bandwidth by Scott's rule (s n^(-1/5)), by a fast Gauss transform.
 
-    Rows are first reduced to (distinct value, count); each distinct value then adds its weighted
-    kernel to every grid point, summed with partial aggregation, so the cost is distinct values
-    times grid points, never rows times grid points.
+    Values are summed up by boxes one bandwidth wide, as sums of powers of their distance from the middle.
+    The kernel's Hermite series turns these into a box's share in each grid point near it. Rows are thus read
+    once, and what follows depends on the number of boxes, not of values. The density is off by less
+    than 1e-14 of its greatest possible value, phi(0) / h.
     """
     spark = df.sparkSession
     schema = "point int, x double, density double"
@@ -96,24 +101,73 @@ def density_curve(df: DataFrame, column, points: int = DENSITY_POINTS) -> DataFr
     vals = df.select(x.alias("v")).where(F.col("v").isNotNull())
     st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
                   F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n, s = st["n"], st["s"]
+    n, s, lo, hi = st
     if n < 2 or s is None or s == 0:
         return spark.createDataFrame([], schema)
     h = s * n ** (-1 / 5)
-    start = st["lo"] - 3 * h
-    step = (st["hi"] - st["lo"] + 6 * h) / (points - 1)
-    weights = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    grid_x = F.lit(start) + F.col("point") * F.lit(step)
+    start, step = lo - 3 * h, (hi - lo + 6 * h) / (points - 1)
+    middle = F.lit(lo) + (F.col("box") + 0.5) * F.lit(h)
+    t = (F.col("v") - middle) / F.lit(h)
+    boxes = vals.withColumn("box", F.floor((F.col("v") - F.lit(lo)) / F.lit(h))).withColumn("t", t).groupBy("box").agg(
+        F.array(*[F.sum(F.pow("t", F.lit(j))) / math.factorial(j) for j in range(KERNEL_TERMS)]).alias("powers"))
+    first = F.greatest(F.ceil((middle - F.lit(KERNEL_REACH * h + start)) / F.lit(step)), F.lit(0))
+    last = F.least(F.floor((middle + F.lit(KERNEL_REACH * h - start)) / F.lit(step)), F.lit(points - 1))
+    near = boxes.where(first <= last).select("powers", middle.alias("middle"), F.explode(F.sequence(first, last)).alias("point"))
+    u = (F.lit(start) + F.col("point") * F.lit(step) - F.col("middle")) / F.lit(h)
+    # Hermite polynomials follow from the two before: H(j + 1) = u H(j) - j H(j - 1).
+    zero, one = F.lit(0.0), F.lit(1.0)
+    series = F.aggregate(
+        "powers", F.struct(zero.alias("before"), one.alias("now"), zero.alias("j"), zero.alias("sum")),
+        lambda a, power: F.struct(a["now"].alias("before"), (F.col("u") * a["now"] - a["j"] * a["before"]).alias("now"),
+                                  (a["j"] + 1).alias("j"), (a["sum"] + power * a["now"]).alias("sum")), lambda a: a["sum"])
+    shares = near.withColumn("u", u).groupBy("point").agg(F.sum(series * F.exp(-F.col("u") * F.col("u") / 2)).alias("k"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    z = (grid_x - F.col("v")) / F.lit(h)
-    contrib = F.col("c") * F.exp(F.lit(-0.5) * z * z)
-    return (weights.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-            .groupBy("point").agg(F.sum(contrib).alias("k"))
-            .select(F.col("point").cast("int").alias("point"), grid_x.alias("x"),
-                    (F.col("k") * F.lit(norm)).alias("density")))
+    return spark.range(points).withColumnRenamed("id", "point").join(shares, "point", "left").select(
+        F.col("point").cast("int").alias("point"), (F.lit(start) + F.col("point") * F.lit(step)).alias("x"),
+        F.greatest(F.coalesce("k", zero) * F.lit(norm), zero).alias("density"))
 
 
 def scatter_points(df: DataFrame, x: str, y: str, name: str = "count") -> DataFrame:
     """Distinct (x, y) pairs with how often each occurs; rows with a null in either are left out."""
     return (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
             .groupBy(x, y).agg(F.count(F.lit(1)).alias(name)))
+
+
+#: Cells of the scatter plot are cut while they hold more than this percentage of all points and are wider than the limit.
+DENSE_PERCENT, FINEST = 1, 0.125
+
+
+def scatter_cells(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Square cells that cover all points (x, y), finer where points are dense, with the points in each.
+
+    The first cell reaches from -2^k to 2^k, the smallest that holds all points. A cell includes its lower
+    bounds. Fewer than a hundred cells of one size can be dense, so the result stays small however many
+    points there are, and the dense cells are known to fit a broadcast. Rows with a null, or an infinite or
+    undefined x or y, are no points.
+    """
+    finite = lambda c: F.abs(F.col(c).cast("double")) < F.lit(math.inf)
+    points = (df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(finite("x") & finite("y"))
+              .groupBy("x", "y").agg(F.count("*").alias("n")))
+    total, low, high = points.agg(F.sum("n"), F.min(F.least("x", "y")), F.max(F.greatest("x", "y"))).first()
+    k = next(k for k in range(1025) if total is None or -2.0**k <= low and (k == 1024 or high < 2.0**k))
+    widths = [2.0**k]
+    while widths[-1] > FINEST:
+        widths.append(widths[-1] / 2)
+
+    def lower(c: str, width: Column) -> Column:
+        """The multiple of ``width`` at or below a value; every step is exact, as widths are powers of two."""
+        rest = F.col(c) % width
+        return F.col(c) - rest - F.when(rest < 0, width).otherwise(0.0)
+
+    # Widths halve from 2^k on; the first cell, twice as wide, is added by hand.
+    cells = (points.withColumn("width", F.explode(F.array(*map(F.lit, widths))))
+             .groupBy("width", lower("x", F.col("width")).alias("x"), lower("y", F.col("width")).alias("y"))
+             .agg(F.sum("n").alias("n")))
+    dense = (F.col("n") * 100 > DENSE_PERCENT * (total or 0)) & (F.col("width") > FINEST)
+    parents = cells.where(dense).select((F.col("width") / 2).alias("width"), F.col("x").alias("px"), F.col("y").alias("py"))
+    inside = cells.withColumns({"px": lower("x", F.col("width") * 2), "py": lower("y", F.col("width") * 2)})
+    first = F.col("width") == widths[0]
+    leaves = inside.where(~dense & ~first).join(F.broadcast(parents), ["width", "px", "py"], "left_semi").select("width", "x", "y", "n")
+    return leaves.union(cells.where(~dense & first)).select(
+        F.col("x").alias("x_from"), (F.col("x") + F.col("width")).alias("x_to"), F.col("y").alias("y_from"),
+        (F.col("y") + F.col("width")).alias("y_to"), F.col("n").alias("count"))

@@ -9,8 +9,12 @@ from tillroll.functions import fix_country, is_five_digit_code, not_valid_sale,
 from tillroll.functions.rules import is_valid_sale
 from tillroll.operators import charts, profile
 from tillroll.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles
-from tillroll.plans.sales import retail_lines
+from tillroll.operators.repairs import propose_repairs
+from tillroll.operators.rolling import daily_summaries, profile_ranges
+from tillroll.operators.sampling import sample_groups
+from tillroll.plans.sales import retail_lines, sale_day
 from tillroll.plans.statements import day_first_sql
+from tillroll.session import run_dir
 
 NUMERIC_COLUMNS = ["Quantity", "UnitPrice", "CustomerID"]
 
@@ -144,3 +148,29 @@ SELECT count(*) AS rows,
   CAST(count_if(Description IS NULL) AS BIGINT) AS no_description
 FROM retail_lines
 """
+
+
+def misspelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A more frequent close value for each country and product description that has one."""
+    return propose_repairs(retail_lines(spark, data_dir), ["Country", "Description"])
+
+
+def price_quantity_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scatter plot of price and quantity as a few hundred cells."""
+    cells = charts.scatter_cells(retail_lines(spark, data_dir), "UnitPrice", "Quantity")
+    return cells.select(F.col("x_from").alias("price_from"), F.col("x_to").alias("price_to"),
+                        F.col("y_from").alias("quantity_from"), F.col("y_to").alias("quantity_to"), "count")
+
+
+def country_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """500 lines of every country, each with the same chance."""
+    return sample_groups(retail_lines(spark, data_dir), "Country", 500)
+
+
+def rolling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns over the four weeks up to each sale date, from a stored table of daily summaries."""
+    path = f"{run_dir(spark, 'rolling_profiles')}/days"
+    daily_summaries(retail_lines(spark, data_dir), sale_day(), NUMERIC_COLUMNS).write.parquet(path)
+    days = spark.read.parquet(path)
+    four_weeks = days.select("date", F.date_sub("date", 27).alias("first"), F.col("date").alias("last")).distinct()
+    return profile_ranges(days, four_weeks)

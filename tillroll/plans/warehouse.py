@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import fix_country, parse_any_time, parse_day_first, strip_capitals
-from tillroll.functions.rules import is_cancellation, is_valid_sale
+from tillroll.functions.rules import invoice_block, is_cancellation, is_valid_sale
+from tillroll.operators.reconcile import reconcile
 from tillroll.plans.sales import retail_arrivals, retail_lines
 from tillroll.session import run_dir, unique_name
+from tillroll.sinks.keyed import latest_rows
 from tillroll.sinks.warehouse import replace_table
 from tillroll.sources import csvtext
-from tillroll.sources.inference import read_csv_inferred
 from tillroll.sources.tables import read_table
 
 LINE, DELIVERY = ["InvoiceNo", "line_no"], ["arrived_at", "extract_id"]
@@ -125,17 +128,29 @@ def all_sources_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-def load_csv(spark: SparkSession, path: str, table: str, location: str | None = None) -> DataFrame:
-    """Load any CSV with a header into a new catalog table, with column types found in the data."""
-    if spark.catalog.tableExists(table):
-        raise ValueError(f"table {table} exists")
-    replace_table(read_csv_inferred(spark, path), table, location)
-    return spark.table(table)
+def column_report(table: DataFrame, label: str, value: str | int) -> DataFrame:
+    """Per column of ``table``: position, name, type, rows, nulls and distinct values, after a column ``label``.
+
+    Each column is counted by a scan of its own, which reads no other and shuffles only its distinct values.
+    """
+    def report(position: int, name: str, kind: str) -> DataFrame:
+        column = F.col(f"`{name}`")
+        return table.select(column.alias("value")).groupBy("value").agg(F.count("*").alias("n")).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values")).select(
+                F.lit(value).alias(label), F.lit(position).alias("position"), F.lit(name).alias("name"),
+                F.lit(kind).alias("type"), "rows", "nulls", "distinct_values")
+
+    return reduce(DataFrame.union, [report(i, *column) for i, column in enumerate(table.dtypes, start=1)])
+
+
+def latest_deliveries(arrivals: DataFrame) -> DataFrame:
+    """One row per delivered line with the values of its latest delivery, the greatest where that repeats a line."""
+    values = [c for c in arrivals.columns if c not in LINE + DELIVERY]
+    return latest_rows(arrivals, LINE, DELIVERY + values).select(*LINE, *values)
 
 
-def column_report(table: DataFrame, name: str) -> DataFrame:
-    """Per column of ``table``: dataset, position, name, type, rows, nulls and distinct values."""
-    counts = [F.struct(F.lit(name).alias("dataset"), F.lit(i + 1).alias("position"), F.lit(c).alias("name"),
-                       F.lit(kind).alias("type"), F.count("*").alias("rows"), F.count_if(F.col(c).isNull()).alias("nulls"),
-                       F.count_distinct(c).alias("distinct_values")) for i, (c, kind) in enumerate(table.dtypes)]
-    return table.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+def reconcile_lines(arrivals: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Delivered lines that a loaded table has lost, repeated or left outdated."""
+    return reconcile(latest_deliveries(arrivals), loaded, LINE, invoice_block(), invoice_block(100))

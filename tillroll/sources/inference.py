@@ -19,6 +19,49 @@ SHAPES = {
     "date": rf"^{DAY}\z",
     "timestamp_ntz": rf"^{DAY}[ T][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]+)?)?\z",
 }
+#: Forms from which a value turns back into the same text. Loads that widen columns later on need them.
+EXACT_SHAPES = {
+    "int": r"^(?:0|-?[1-9][0-9]*)\z",
+    "bigint": r"^(?:0|-?[1-9][0-9]*)\z",
+    "double": r"^(?:NaN|-?Infinity|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:E-?[0-9]+)?)\z",
+    "boolean": r"^(?:true|false)\z",
+    "date": rf"^{DAY}\z",
+    "timestamp_ntz": rf"^{DAY}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?\z",
+}
+#: Whole numbers up to this size are the same number as a double.
+WHOLE_DOUBLE = 2**53
+
+
+def as_text(value: str, kind: str) -> str:
+    """SQL for the text that a value of type ``kind`` was read from, if it had the usual form."""
+    return f"replace(cast({value} AS string), ' ', 'T')" if kind == "timestamp_ntz" else f"cast({value} AS string)"
+
+
+def detect_types(texts: DataFrame) -> dict[str, tuple[str | None, str]]:
+    """For each text column the first type that fits all its values, and the type that also keeps their texts.
+
+    The first is None for a column of nulls. Whole numbers that a double cannot hold stay text. The second
+    is ``string`` where values are written in another way than the type writes them, such as 1.50.
+    """
+    whole = EXACT_SHAPES["bigint"]
+    checks = []
+    for i, c in enumerate(texts.columns):
+        value = f"`{c.replace('`', '``')}`"
+        for kind in CANDIDATES:
+            typed = f"try_cast({value} AS {kind})"
+            fits = f"{value} rlike r'{EXACT_SHAPES[kind]}' AND {typed} IS NOT NULL"
+            if kind == "double":
+                fits += f" AND (NOT {value} rlike r'{whole}' OR coalesce(abs(try_cast({value} AS bigint)) <= {WHOLE_DOUBLE}, false))"
+            checks.append(F.expr(f"bool_and({fits}) FILTER (WHERE {value} IS NOT NULL)").alias(f"{i} {kind}"))
+            if kind in ("double", "timestamp_ntz"):
+                checks.append(F.expr(f"bool_and({value} = {as_text(typed, kind)})").alias(f"{i} {kind} text"))
+    found = texts.agg(*checks).first()
+    types = {}
+    for i, c in enumerate(texts.columns):
+        kind = None if found[f"{i} int"] is None else next((k for k in CANDIDATES if found[f"{i} {k}"]), "string")
+        keeps_text = kind in ("double", "timestamp_ntz") and not found[f"{i} {kind} text"]
+        types[c] = kind, "string" if kind is None or keeps_text else kind
+    return types
 
 
 def infer_types(texts: DataFrame) -> DataFrame:
@@ -38,6 +81,11 @@ def infer_types(texts: DataFrame) -> DataFrame:
                           else F.col(f"`{c}`") for c in texts.columns])
 
 
+def read_csv_texts(spark: SparkSession, path) -> DataFrame:
+    """Any CSV files with a header, as one table of text columns."""
+    return spark.read.options(**READ_OPTIONS | {"mode": "PERMISSIVE"}).csv(path)
+
+
 def read_csv_inferred(spark: SparkSession, path) -> DataFrame:
     """Any CSV files with a header, as one table with column names and types taken from the data."""
-    return infer_types(spark.read.options(**READ_OPTIONS | {"mode": "PERMISSIVE"}).csv(path))
+    return infer_types(read_csv_texts(spark, path))
