@@ -24,6 +24,8 @@ from tillroll.session import shared_dir, ship_package
 
 #: Latin-1 bytes: letters as they are, A to Z in lower case, and a blank for all else. Nothing else is a letter here.
 FLAT = bytes(c if c >= 0xC0 or c < 0x80 and chr(c).isalpha() else 32 for c in range(256)).lower()
+#: Distinct words that a task counts before it hands them on.
+WORDS_HELD = 200_000
 #: Rows that a page of the index holds on average, and the most before it is split.
 PAGE, LARGEST_PAGE = 4096, 16384
 #: Words compared at a time within a page.
@@ -40,16 +42,20 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     A word is a run of the letters A to Z, with A to Z in lower case, and of the characters from À to ÿ.
     """
-    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
+    def table(words: Counter) -> pa.RecordBatch:
+        del words[b""]
+        return pa.RecordBatch.from_arrays([pa.array([w.decode("latin-1") for w in words], pa.string()),
+                                           pa.array(words.values(), pa.int64())], names=["word", "n"])
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Counter()
         for batch in batches:
-            words = Counter()
             for text in batch.column(0):
                 words.update(flat_words(text.as_py() or "").split(b" "))
-            del words[b""]
-            names = [w.decode("latin-1") for w in words]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(words.values(), pa.int64())], schema=schema)
+                if len(words) > WORDS_HELD:
+                    yield table(words)
+                    words = Counter()
+        yield table(words)
 
     return (docs.select(F.col(text_column).alias("text")).mapInArrow(counted, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
