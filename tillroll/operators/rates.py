@@ -7,10 +7,10 @@ the latest fetch wins, ties broken by the larger fetch id, so repeated or reorde
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.jsonbody import body_check, json_members, key_date, number_of, rate_members
+from tillroll.functions.jsonbody import body_check, key_date, number_of, rate_members
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
@@ -66,14 +66,19 @@ def rate_revisions(payloads: DataFrame) -> DataFrame:
 
 
 def columns_to_rows(payloads: DataFrame, members: tuple[str, ...] = ("Rate", "Change")) -> DataFrame:
-    """Column-oriented bodies to one row per (fetch_id, key) over the union of the members' keys."""
-    maps = {m: json_members("body", m) for m in members}
-    keys = None
-    for m in maps.values():
-        k = F.coalesce(F.map_keys(m), F.array().cast("array<string>"))
-        keys = k if keys is None else F.array_union(keys, k)
-    base = usable_payloads(payloads).select("fetch_id", "body", F.explode(keys).alias("key"))
-    return base.select(
-        "fetch_id", "key", key_date(F.col("key")).alias("date"),
-        *[number_of(F.element_at(json_members("body", m), F.col("key"))).alias(m) for m in members],
-    )
+    """Column-oriented bodies to one row per (fetch_id, key) over the union of the members' keys.
+
+    Each body is parsed once. Of a key that a member repeats, the last value counts.
+    """
+    parsed = F.from_json("body", ", ".join(f"`{m}` map<string, variant>" for m in members))
+
+    def entries(member: str) -> Column:
+        return F.transform(
+            F.coalesce(F.map_entries(F.col("parsed")[member]), F.array().cast("array<struct<key: string, value: variant>>")),
+            lambda e, place: F.struct(F.lit(member).alias("member"), place.alias("place"), e["key"].alias("key"),
+                                      number_of(e["value"]).alias("value")))
+
+    values = usable_payloads(payloads).select("fetch_id", parsed.alias("parsed")).select("fetch_id", F.inline(F.concat(*map(entries, members))))
+    of = lambda m, c: F.when(F.col("member") == m, F.col(c))
+    return values.groupBy("fetch_id", "key").agg(*[F.max_by(of(m, "value"), of(m, "place")).alias(m) for m in members]).select(
+        "fetch_id", "key", key_date(F.col("key")).alias("date"), *members)

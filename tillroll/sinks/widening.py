@@ -82,7 +82,7 @@ def load_csv(spark: SparkSession, path: str, table: str, location: str | None =
     stored = {column: kind for column, (_, kind) in found.items()}
     base = (location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}_loads").rstrip("/")
     folder = f"{base}/{hashlib.sha1(json.dumps(stored).encode()).hexdigest()[:12]}"
-    texts.select(*[F.col(quoted(c)).cast(kind).alias(c) for c, kind in stored.items()]).write.mode("append").parquet(folder)
+    texts.select(*[F.col(quoted(c)).try_cast(kind).alias(c) for c, kind in stored.items()]).write.mode("append").parquet(folder)
     state = {"types": types, "folders": state["folders"] | {folder: stored}}
     value = json.dumps(state).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ('{PROPERTY}' = '{value}') AS {view_of(state)}")

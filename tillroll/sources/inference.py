@@ -67,7 +67,8 @@ def detect_types(texts: DataFrame) -> dict[str, tuple[str | None, str]]:
 def infer_types(texts: DataFrame) -> DataFrame:
     """``texts`` with each string column cast to the narrowest type that reads every value of it.
 
-    Nulls say nothing about a type; a column of nulls stays text, and so does one with an empty text.
+    Nulls say nothing about a type; a column of nulls stays text, and so does one with an empty text. Every value
+    fits its type; ``try_cast`` keeps filters that run before the header lines are dropped from failing on them.
     """
     def fits(c: str, kind: str):
         return F.bool_and(F.when(F.col(c).isNotNull(), F.col(c).rlike(SHAPES[kind]) & F.col(c).try_cast(kind).isNotNull()))
@@ -77,7 +78,7 @@ def infer_types(texts: DataFrame) -> DataFrame:
         return texts
     checks = texts.agg(*[fits(c, k).alias(f"{i} {k}") for i, c in enumerate(columns) for k in CANDIDATES]).first()
     found = {c.strip("`"): next((k for k in CANDIDATES if checks[f"{i} {k}"]), None) for i, c in enumerate(columns)}
-    return texts.select(*[F.col(f"`{c}`").cast(found[c]).alias(c) if found.get(c)
+    return texts.select(*[F.col(f"`{c}`").try_cast(found[c]).alias(c) if found.get(c)
                           else F.col(f"`{c}`") for c in texts.columns])
 
 
