@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import row_hash
+
 
 def block_digests(rows: DataFrame, block: Column, columns: list[str]) -> DataFrame:
     """(block, digest): a digest that depends on the rows of a block and how often each occurs, not on their order."""
     # Sums of 32-bit parts cannot overflow, and unlike exclusive-or they do not lose rows that occur twice.
-    h = [F.xxhash64(F.lit(seed), *[F.struct(c) for c in columns]) for seed in (1, 2)]
+    h = [row_hash(columns, seed) for seed in (1, 2)]
     sums = [F.sum(part) for x in h for part in (F.shiftrightunsigned(x, 32), x.bitwiseAND(F.lit(0xFFFFFFFF)))]
     return rows.groupBy(block.alias("block")).agg(F.struct(F.count("*"), *sums).alias("digest"))
 

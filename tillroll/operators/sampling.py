@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import row_hash
+
 
 def sample_groups(df: DataFrame, group: str, size: int) -> DataFrame:
     """``size`` rows of each value of ``group`` (null is one), or all rows of smaller groups.
@@ -16,7 +18,7 @@ def sample_groups(df: DataFrame, group: str, size: int) -> DataFrame:
     """
     columns = df.columns
     copies = df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count("*").alias("copies of the row"))
-    n, seed = F.col("`copies of the row`"), F.xxhash64(*[F.struct(F.col(f"`{c}`")) for c in columns])
+    n, seed = F.col("`copies of the row`"), row_hash(columns)
     uniform = lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(2**52)) + 0.5) / 2**52
     gaps = F.transform(F.sequence(F.lit(1), F.least(n, F.lit(size))), lambda i: -F.log(uniform(i)) / (n - i + 1))
     sums = F.aggregate(gaps, F.array().cast("array<double>"),

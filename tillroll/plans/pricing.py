@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.rules import INVOICES_PER_BLOCK, invoice_block
+from tillroll.functions.rules import INVOICES_PER_BLOCK, invoice_block, is_valid_sale
 from tillroll.operators.rates import rate_observations
 from tillroll.plans.loads import CURRENT_COLUMNS, DELIVERY_ORDER, LINE_KEYS
 from tillroll.plans.sales import rate_payloads, retail_arrivals
@@ -116,3 +116,56 @@ SELECT l.InvoiceNo, l.line_no, l.StockCode, l.Description, l.Quantity, l.Invoice
        l.extract_id, l.arrived_at, l.InvoiceDate::DATE AS date, r.Rate, r.fetched_at AS rate_fetched_at, l.UnitPrice * r.Rate AS THBPrice
 FROM lines l LEFT JOIN rates r ON l.InvoiceDate::DATE = r.date
 """
+
+
+def restate_revenue(deliveries: DataFrame, responses: DataFrame) -> DataFrame:
+    """Revenue of each sales month as it was known at each month start: known_at, month, lines, gbp, thb.
+
+    A version of a line counts from the first month start after its delivery to that after the next one. So
+    each adds its value at one month start and takes it back at another, and the sums of these changes per day
+    are few, however many lines there are. Days get the rate known at the time.
+    """
+    month = lambda c: F.trunc(c, "month")
+    known = F.add_months(month("arrived_at"), 1)
+    in_time = latest_rows(deliveries.withColumn("since", known), [*LINE_KEYS, "since"], DELIVERY_ORDER + VALUES)
+    ends = F.lead("since").over(Window.partitionBy(*LINE_KEYS).orderBy("since"))
+    valid = in_time.withColumn("until", ends).where(is_valid_sale()).withColumn("gbp", F.col("Quantity") * F.col("UnitPrice"))
+    change = lambda at, sign: F.struct(F.col(at).alias("at"), F.lit(sign).alias("lines"), (F.col("gbp") * sign).alias("gbp"))
+    changes = (valid.select(F.to_date("InvoiceDate").alias("date"), F.explode(F.array(change("since", 1), change("until", -1))).alias("c"))
+               .select("date", "c.*").where(F.col("at").isNotNull()).groupBy("date", "at").agg(F.sum("lines").alias("lines"), F.sum("gbp").alias("gbp")))
+    last = deliveries.agg(F.max(known).alias("last"))
+    starts = lambda first: F.explode(F.expr(f"sequence({first}, last, interval 1 month)")).alias("known_at")
+    days = (changes.crossJoin(last).select("date", "lines", "gbp", starts("at")).groupBy("date", "known_at")
+            .agg(F.sum("lines").alias("lines"), F.sum("gbp").alias("gbp")).where("lines > 0"))
+    fetched = rate_observations(responses).crossJoin(last).withColumn("first", F.add_months(month("fetched_at"), 1)).where("first <= last")
+    rates = latest_rows(fetched.select("date", "Rate", "fetched_at", "fetch_id", starts("first")), ["date", "known_at"],
+                        ["fetched_at", "fetch_id", "Rate"]).select("date", "known_at", "Rate")
+    return days.join(rates, ["date", "known_at"], "left").groupBy("known_at", month("date").alias("month")).agg(
+        F.sum("lines").alias("lines"), F.sum("gbp").alias("gbp"), F.sum(F.col("gbp") * F.col("Rate")).alias("thb"))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sales month's revenue looked at every month start, before late lines and revised rates."""
+    return restate_revenue(retail_arrivals(spark, data_dir), rate_payloads(spark, data_dir))
+
+
+REVENUE_RESTATEMENTS_SQL = """
+WITH starts AS (SELECT unnest(generate_series(date_trunc('month', min(arrived_at)) + INTERVAL 1 MONTH,
+                                              date_trunc('month', max(arrived_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS known_at
+                FROM retail_arrivals),
+lines AS (SELECT * FROM starts JOIN retail_arrivals ON arrived_at < known_at
+    QUALIFY row_number() OVER (PARTITION BY known_at, InvoiceNo, line_no ORDER BY arrived_at DESC, extract_id DESC,
+        StockCode DESC NULLS LAST, Description DESC NULLS LAST, Quantity DESC NULLS LAST, InvoiceDate DESC NULLS LAST,
+        UnitPrice DESC NULLS LAST, CustomerID DESC NULLS LAST, Country DESC NULLS LAST) = 1),
+bodies AS (SELECT fetch_id, fetched_at, CASE WHEN json_valid(body) THEN body::JSON END AS body
+           FROM rate_payloads WHERE status = 200),
+members AS (SELECT fetch_id, fetched_at, body->'Rate' AS rates, unnest(json_keys(body->'Rate')) AS key
+            FROM bodies WHERE json_type(body) = 'OBJECT'),
+rates AS (SELECT known_at, try_cast(left(key, 10) AS DATE) AS date, json_extract(rates, '$."' || key || '"')::DOUBLE AS Rate
+          FROM starts JOIN members ON fetched_at < known_at WHERE json_type(rates, '$."' || key || '"') NOT IN ('NULL', 'VARCHAR')
+          QUALIFY row_number() OVER (PARTITION BY known_at, left(key, 10) ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT l.known_at::DATE AS known_at, date_trunc('month', l.InvoiceDate)::DATE AS month, count(*) AS lines,
+       sum(Quantity * UnitPrice) AS gbp, sum(Quantity * UnitPrice * Rate) AS thb
+FROM lines l LEFT JOIN rates r ON l.known_at = r.known_at AND l.InvoiceDate::DATE = r.date
+WHERE UnitPrice > 0 AND Quantity > 0 GROUP BY 1, 2
+"""
