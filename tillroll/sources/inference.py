@@ -37,30 +37,40 @@ def as_text(value: str, kind: str) -> str:
     return f"replace(cast({value} AS string), ' ', 'T')" if kind == "timestamp_ntz" else f"cast({value} AS string)"
 
 
+#: Forms of a value, a bit each: whole numbers by size, other numbers and times that turn back into the same text
+#: or not, and the rest.
+INT, EXACT, LONG, NUMBER, OTHER_NUMBER, BOOLEAN, DATE, TIME, OTHER_TIME, TEXT = (1 << i for i in range(10))
+#: The forms that each type fits, the narrowest type first.
+FITTING = {"int": INT, "bigint": INT | EXACT | LONG, "double": INT | EXACT | NUMBER | OTHER_NUMBER, "boolean": BOOLEAN,
+           "date": DATE, "timestamp_ntz": TIME | OTHER_TIME}
+
+
+def form_of(value: str) -> str:
+    """SQL for the form of a text. Each text is matched until its form is known, most often once."""
+    looks = lambda kind: f"{value} rlike r'{EXACT_SHAPES[kind]}' AND try_cast({value} AS {kind}) IS NOT NULL"
+    same = lambda kind: f"{as_text(f'try_cast({value} AS {kind})', kind)} = {value}"
+    return f"""CASE WHEN {value} IS NULL THEN 0
+        WHEN {looks("int")} THEN {INT}
+        WHEN {looks("bigint")} THEN if(try_cast({value} AS bigint) BETWEEN -{WHOLE_DOUBLE} AND {WHOLE_DOUBLE}, {EXACT}, {LONG})
+        WHEN {value} rlike r'{EXACT_SHAPES["bigint"]}' THEN {TEXT}
+        WHEN {looks("double")} THEN if({same("double")}, {NUMBER}, {OTHER_NUMBER})
+        WHEN {looks("boolean")} THEN {BOOLEAN} WHEN {looks("date")} THEN {DATE}
+        WHEN {looks("timestamp_ntz")} THEN if({same("timestamp_ntz")}, {TIME}, {OTHER_TIME}) ELSE {TEXT} END"""
+
+
 def detect_types(texts: DataFrame) -> dict[str, tuple[str | None, str]]:
     """For each text column the first type that fits all its values, and the type that also keeps their texts.
 
     The first is None for a column of nulls. Whole numbers that a double cannot hold stay text. The second
     is ``string`` where values are written in another way than the type writes them, such as 1.50.
     """
-    whole = EXACT_SHAPES["bigint"]
-    checks = []
-    for i, c in enumerate(texts.columns):
-        value = f"`{c.replace('`', '``')}`"
-        for kind in CANDIDATES:
-            typed = f"try_cast({value} AS {kind})"
-            fits = f"{value} rlike r'{EXACT_SHAPES[kind]}' AND {typed} IS NOT NULL"
-            if kind == "double":
-                fits += f" AND (NOT {value} rlike r'{whole}' OR coalesce(abs(try_cast({value} AS bigint)) <= {WHOLE_DOUBLE}, false))"
-            checks.append(F.expr(f"bool_and({fits}) FILTER (WHERE {value} IS NOT NULL)").alias(f"{i} {kind}"))
-            if kind in ("double", "timestamp_ntz"):
-                checks.append(F.expr(f"bool_and({value} = {as_text(typed, kind)})").alias(f"{i} {kind} text"))
-    found = texts.agg(*checks).first()
+    quoted = ["`" + c.replace("`", "``") + "`" for c in texts.columns]
+    found = texts.agg(*[F.expr(f"bit_or({form_of(c)})").alias(str(i)) for i, c in enumerate(quoted)]).first()
     types = {}
-    for i, c in enumerate(texts.columns):
-        kind = None if found[f"{i} int"] is None else next((k for k in CANDIDATES if found[f"{i} {k}"]), "string")
-        keeps_text = kind in ("double", "timestamp_ntz") and not found[f"{i} {kind} text"]
-        types[c] = kind, "string" if kind is None or keeps_text else kind
+    for column, forms in zip(texts.columns, found):
+        kind = next((k for k, fitting in FITTING.items() if not forms & ~fitting), "string") if forms else None
+        keeps_text = kind is not None and not (kind == "double" and forms != NUMBER or forms & OTHER_TIME)
+        types[column] = kind, kind if keeps_text else "string"
     return types
 
 
