@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import SCHEMA, documents
 from tillroll.llm.bpe import OTHER_SCRIPTS, WORDS, decode_documents, encode_documents, tokenizer_file
-from tillroll.llm.licenses import (HEADERS, TEMPLATES, Templates, all_templates, find_notices, full_texts,
+from tillroll.llm.licenses import (HEADERS, TEMPLATES, Search, Templates, all_templates, find_notices, full_texts,
                                    normal_words, scan_licenses)
 from tillroll.llm.ppm import EDGE, score_texts
 from tillroll.llm.quality import Discriminant, document_quality, fit
@@ -67,8 +67,29 @@ def test_full_texts_and_headers_inside_documents():
         assert [m["license"] for m in found] == [name] and len(found[0]["notice"]) > 0.95 * len(text.strip())
 
 
-def test_size_bounds_lose_no_template():
+@pytest.mark.parametrize("text, names", [
+    ("This work is not licensed under the MIT License.", []), ("This work is licensed under the terms of its authors.", []),
+    ("It is no longer licensed under the MIT License. But why not? Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", ["CC-BY-ND-4.0"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", ["CC-BY-NC-SA-4.0"]),
+    ("This work is licensed under CC BY 4.0. Other parts: licensed under CC BY-NC-ND 4.0", ["CC-BY-4.0", "CC-BY-NC-ND-4.0"]),
+    ("licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+    (HEADERS["AGPL-3.0"][0], ["AGPL-3.0"]), (HEADERS["GPL-3.0"][0], ["GPL-3.0"]),
+])
+def test_similar_licenses_keep_their_names(text, names):
+    known = Templates(all_templates(), 0.8)
+    assert [m["license"] for m in find_notices(f"Words before it.\n{text}\nWords after it.", known)] == names
+
+
+@pytest.mark.parametrize("name", ["AGPL-3.0", "LGPL-3.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0"])
+def test_unknown_licenses_get_no_other_name(name):
+    others = Templates({k: t for k, t in all_templates().items() if k != name}, 0.8)
+    assert not any(find_notices(text, others) for text in [*TEMPLATES[name], *HEADERS[name]])
+
+
+def test_size_bounds_lose_no_template(monkeypatch):
     """Every text has a notice exactly if a comparison of all its passages with all templates finds one."""
+    monkeypatch.setattr(Search, "same_kind", lambda *_: True)  # bounds alone, whatever licence the words name
     known, rng = Templates(TEMPLATES, 0.8), random.Random(3)
     for text in (text for texts in TEMPLATES.values() for text in texts if len(text) < 150):
         for changes in range(5):

@@ -18,6 +18,14 @@ from tillroll.session import ship_package
 from tillroll.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
+#: Words that tell similar licences apart: a passage has them as often as its template.
+TELLING = ("affero", "lesser", "nc", "noncommercial", "nd", "noderivatives", "noderivs", "sa", "sharealike")
+#: Words that name a licence: a one-line notice, of up to so many word pairs, needs those of its template.
+TITLES, ONE_LINE = ("apache", "bsd", "cc", "creative", "gnu", "mit"), 20
+#: All words that are counted in passages.
+WATCHED = (*TELLING, "not", *TITLES)
+#: Words that turn the notice after them into its opposite.
+DENIALS = ("not", "never", "longer")
 #: Wordings by which texts state their licence.
 TEMPLATES = {
     "Apache-2.0": [
@@ -63,6 +71,13 @@ TEMPLATES = {
         "associated documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
     "all rights reserved": ["All rights reserved."],
+    **{name: [f"Licensed under {title}.", f"This work is licensed under {title}."] for name, title in {
+        "AGPL-3.0": "the GNU Affero General Public License, version 3",
+        "LGPL-3.0": "the GNU Lesser General Public License, version 3",
+        "CC-BY-ND-4.0": "CC BY-ND 4.0",
+        "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
+        "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
+    }.items()},
 }
 
 
@@ -74,6 +89,12 @@ GNU_HEADER = (
     "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public "
     "License for more details. You should have received a copy of the GNU General Public License along with this "
     "program; if not, ")
+#: The notices that Creative Commons offers for works.
+CREATIVE_COMMONS = (
+    "This work is licensed under the Creative Commons Attribution-{} 4.0 International License. To view a copy of this "
+    "license, visit http://creativecommons.org/licenses/{}/4.0/ or send a letter to Creative Commons, PO Box 1866, "
+    "Mountain View, CA 94042, USA.")
+CREATIVE_COMMONS_SHORT = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
 HEADERS = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -86,6 +107,10 @@ HEADERS = {
     "GPL-2.0": [GNU_HEADER.format(2) + "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, "
                 "Boston, MA 02110-1301 USA."],
     "GPL-3.0": [GNU_HEADER.format(3) + "see <https://www.gnu.org/licenses/>."],
+    **{name: [GNU_HEADER.format(3).replace("GNU General", f"GNU {kind} General") + "see <https://www.gnu.org/licenses/>."]
+       for name, kind in {"AGPL-3.0": "Affero", "LGPL-3.0": "Lesser"}.items()},
+    **{f"CC-{code.upper()}-4.0": [CREATIVE_COMMONS.format(title, code), CREATIVE_COMMONS_SHORT.format(title)] for code, title in {
+        "by-nd": "NoDerivatives", "by-nc-sa": "NonCommercial-ShareAlike", "by-nc-nd": "NonCommercial-NoDerivatives"}.items()},
 }
 
 
@@ -119,6 +144,8 @@ class Templates:
         self.least = least
         self.known = [(name, len(words) - 1, Counter(pairwise(words)))
                       for name, texts in sorted(templates.items()) for words in map(normal_words, texts)]
+        self.telling = [[words.count(w) for w in WATCHED] for _, texts in sorted(templates.items())
+                        for words in map(normal_words, texts)]
         self.words = {w: i for i, w in enumerate(sorted({w for *_, pairs in self.known for p in pairs for w in p}))}
         coded = [{self.words[a] * len(self.words) + self.words[b]: n for (a, b), n in pairs.items()}
                  for *_, pairs in self.known]
@@ -148,8 +175,9 @@ class Templates:
         if not len(places):
             return []
         searches, heap, kept = [], [], []
+        telling = [[i for i, word in enumerate(words) if word == w] for w in WATCHED]
         for t in np.flatnonzero(self.counts[np.unique(which)].sum(axis=0) >= self.needed):
-            search = Search(self, t, places, which)
+            search = Search(self, t, places, which, telling)
             heap += [(*found, len(searches), i) for i in search.starts() if (found := search.best(i, len(words)))]
             searches.append(search)
         heapify(heap)
@@ -169,7 +197,8 @@ class Templates:
 class Search:
     """The passages of one text that are similar to one template; they start and end with its bigrams."""
 
-    def __init__(self, templates: Templates, t: int, places: np.ndarray, which: np.ndarray):
+    def __init__(self, templates: Templates, t: int, places: np.ndarray, which: np.ndarray, telling: list[list[int]]):
+        self.telling = list(zip(telling, templates.telling[t]))
         own = templates.counts[which, t] > 0
         self.places, which = places[own], which[own]
         self.name, self.size, _ = templates.known[t]
@@ -185,6 +214,16 @@ class Search:
     def starts(self) -> list[int]:
         return np.flatnonzero(self.ends - np.arange(len(self.ends)) >= self.needed).tolist()
 
+    def same_kind(self, first: int, end: int) -> bool:
+        """Whether a passage has the telling words of the template, give or take a fifth, its title and no more "not".
+
+        Telling words right before and after it count too, so that no passage ends just short of one.
+        """
+        inside = lambda at, edge: bisect_left(at, end + edge) - bisect_left(at, first - edge)
+        more = {w: (inside(at, w in TELLING) - own, own) for w, (at, own) in zip(WATCHED, self.telling)}
+        return (more["not"][0] <= more["not"][1] / 5 and all(abs(more[w][0]) <= more[w][1] / 5 for w in TELLING)
+                and (self.size > ONE_LINE or all(more[w][0] >= 0 for w in TITLES)))
+
     def best(self, i: int, limit: int) -> tuple[int, float, int, int, str] | None:
         """The most similar passage from bigram ``i`` that ends by word ``limit``, with negative figures for sorting."""
         places = self.places[i:self.ends[i]]
@@ -194,19 +233,28 @@ class Search:
         shared = np.cumsum(self.full[i:i + len(places)] < i)
         scores = 2 * shared / (places - places[0] + 1 + self.size)
         k = int(scores.argmax())
-        if scores[k] < self.least:
+        if scores[k] < self.least or not self.same_kind(int(places[0]), int(places[k]) + 2):
             return None
         return -int(shared[k]), -float(scores[k]), int(places[0]), int(places[k]) + 2, self.name
 
 
+def denied(text: str, spans: list[tuple[int, int]], first: int) -> bool:
+    """Whether "not" or the like is one of the three words before a notice, in the same sentence."""
+    for start, end in spans[max(first - 3, 0):first]:
+        if text[start:end].lower() in DENIALS and not set(".!?;:") & set(text[end:spans[first][0]]):
+            return True
+    return False
+
+
 def find_notices(text: str | None, templates: Templates) -> list[dict]:
-    """The notices in a text, wherever they start and end, in order."""
+    """The notices in a text, wherever they start and end, in order, but for those that a word before them denies."""
     found = templates.passages(normal_words(text)) if text else []
     if not found:
         return []
     spans = [m.span() for m in WORD.finditer(text)]
     return [{"license": name, "similarity": score, "start": spans[first][0], "end": spans[end - 1][1],
-             "notice": text[spans[first][0]:spans[end - 1][1]]} for _, score, first, end, name in found]
+             "notice": text[spans[first][0]:spans[end - 1][1]]} for _, score, first, end, name in found
+            if not denied(text, spans, first)]
 
 
 def scan_licenses(docs: DataFrame, least: float = 0.8, templates: dict[str, list[str]] | None = None,
