@@ -146,6 +146,7 @@ class Templates:
                       for name, texts in sorted(templates.items()) for words in map(normal_words, texts)]
         self.telling = [[words.count(w) for w in WATCHED] for _, texts in sorted(templates.items())
                         for words in map(normal_words, texts)]
+        self.last = [words[-1] for _, texts in sorted(templates.items()) for words in map(normal_words, texts)]
         self.words = {w: i for i, w in enumerate(sorted({w for *_, pairs in self.known for p in pairs for w in p}))}
         coded = [{self.words[a] * len(self.words) + self.words[b]: n for (a, b), n in pairs.items()}
                  for *_, pairs in self.known]
@@ -177,7 +178,7 @@ class Templates:
         searches, heap, kept = [], [], []
         telling = [[i for i, word in enumerate(words) if word == w] for w in WATCHED]
         for t in np.flatnonzero(self.counts[np.unique(which)].sum(axis=0) >= self.needed):
-            search = Search(self, t, places, which, telling)
+            search = Search(self, t, places, which, words, telling)
             heap += [(*found, len(searches), i) for i in search.starts() if (found := search.best(i, len(words)))]
             searches.append(search)
         heapify(heap)
@@ -197,7 +198,9 @@ class Templates:
 class Search:
     """The passages of one text that are similar to one template; they start and end with its bigrams."""
 
-    def __init__(self, templates: Templates, t: int, places: np.ndarray, which: np.ndarray, telling: list[list[int]]):
+    def __init__(self, templates: Templates, t: int, places: np.ndarray, which: np.ndarray, words: list[str],
+                 telling: list[list[int]]):
+        self.text, self.last = words, templates.last[t]
         self.telling = list(zip(telling, templates.telling[t]))
         own = templates.counts[which, t] > 0
         self.places, which = places[own], which[own]
@@ -217,9 +220,10 @@ class Search:
     def same_kind(self, first: int, end: int) -> bool:
         """Whether a passage has the telling words of the template, give or take a fifth, its title and no more "not".
 
-        Telling words right before and after it count too, so that no passage ends just short of one.
+        If it breaks off before the template's last word, a telling word right after it counts too.
         """
-        inside = lambda at, edge: bisect_left(at, end + edge) - bisect_left(at, first - edge)
+        after = self.text[end - 1] != self.last
+        inside = lambda at, telling: bisect_left(at, end + (telling and after)) - bisect_left(at, first)
         more = {w: (inside(at, w in TELLING) - own, own) for w, (at, own) in zip(WATCHED, self.telling)}
         return (more["not"][0] <= more["not"][1] / 5 and all(abs(more[w][0]) <= more[w][1] / 5 for w in TELLING)
                 and (self.size > ONE_LINE or all(more[w][0] >= 0 for w in TITLES)))
