@@ -1,5 +1,6 @@
 """Quality, licences, tokens, likelihood and URLs, against the plain definition of each."""
 
+import hashlib
 import math
 import random
 from collections import Counter, defaultdict
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.rows import SCHEMA, documents
-from tillroll.llm.bpe import OTHER_SCRIPTS, WORDS, decode_documents, encode_documents, tokenizer_file
+from tillroll.llm.bpe import (OTHER_SCRIPTS, WORDS, Splitter, decode_documents, encode_documents, read_vocabulary,
+                              tokenize_documents, tokenizer_file)
 from tillroll.llm.licenses import (HEADERS, TEMPLATES, Search, Templates, all_templates, find_notices, full_texts,
                                    normal_words, scan_licenses)
 from tillroll.llm.ppm import EDGE, score_texts
@@ -111,11 +113,36 @@ def test_tokens_equal_the_library(spark):
     rows = documents() + [(800 + i, t, "a", 9, "k", "s", 7) for i, t in enumerate([
         "I'll  don't\n\n go '' 's <|endoftext|>there<|endoftext|>", "日本語 テスト 123 ½ ²", "😀😀 b́ \u0558x \u085f",
         "\x00\x1c a\x85b\u2003c", "<|endoftext", "\ufffd\u200d"])]
-    encoded = encode_documents(spark.createDataFrame(rows, SCHEMA), tokenizer_file())
-    got = decode_documents(encoded, tokenizer_file()).collect()
+    docs = spark.createDataFrame(rows, SCHEMA)
     want = [tokenizer.encode(t or "", add_special_tokens=False).ids for _, t, *_ in rows]
-    assert Counter((r.doc_id, tuple(r.ids), r.text) for r in got) == Counter(
-        (r[0], tuple(ids), tokenizer.decode(ids, skip_special_tokens=False)) for r, ids in zip(rows, want))
+    want = Counter((r[0], tuple(ids), tokenizer.decode(ids, skip_special_tokens=False)) for r, ids in zip(rows, want))
+    for block_chars in (1, 500, 1 << 21):
+        encoded = encode_documents(docs, tokenizer_file(), block_chars=block_chars)
+        got = decode_documents(encoded, tokenizer_file()).collect()
+        assert Counter((r.doc_id, tuple(r.ids), r.text) for r in got) == want
+    assert encode_documents(docs.limit(0), tokenizer_file()).count() == 0
+    assert encode_documents(docs.filter("text = ''"), tokenizer_file()).first().ids == []
+
+
+def test_digests_of_all_documents(spark, sf0001):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = {r.doc_id: r[1:] for r in tokenize_documents(spark, sf0001).collect()}
+    assert got.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert got[doc_id] == (len(ids), digest(",".join(map(str, ids))),
+                               digest(tokenizer.decode(ids, skip_special_tokens=False)))
+
+
+def test_long_texts_are_split_in_pieces():
+    splitter = Splitter(read_vocabulary(tokenizer_file()))
+    for text in ["it's  we'll 've  \n\n  x''re <|endoftext|>'s 12½ \t end  ", "a" * 50 + "   " * 9 + "b", "'l" * 9, "ʼn 'll ՘'s"]:
+        want = [w for words in splitter.words(text) for w in words]
+        assert "".join(want) == text
+        for chars in range(1, 30):
+            assert [w for words in splitter.words(text, chars) for w in words] == want
 
 
 def test_word_borders_of_known_scripts():

@@ -1,8 +1,11 @@
 """Byte-pair encoding and decoding of whole texts through a table of distinct words.
 
 A byte-level vocabulary never merges across word borders, so a word's ids do not depend on where it
-stands. Each task splits its texts into words, encodes every distinct word once, and puts the ids
-back by position. Decoding joins each id to its piece of text. Nothing is shuffled.
+stands. Texts are split into words and kept in blocks: a list of the block's distinct words, and each
+text as places in that list. The distinct words of all blocks form one table, in which every word is
+encoded once. Its ids are joined to the lists of the blocks, and from there put back by position.
+
+Decoding looks up each id's piece of text in the vocabulary, whose size does not grow with the data.
 """
 
 from __future__ import annotations
@@ -11,18 +14,20 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from itertools import batched, chain
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillroll.session import ship_package
+from tillroll.session import run_dir, ship_package
 from tillroll.sources.tables import read_table
 
 #: The word borders of byte-level vocabularies.
@@ -30,8 +35,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Outside these old blocks, the Unicode tables of two libraries may class a character differently.
 OTHER_SCRIPTS = regex.compile(r"[^\u0000-՗Ḁ-῿‐-⁞₠-₿ぁ-ゖ゠-ヿ"
                               r"一-龥가-힣]")
-#: Distinct words that a task remembers, and texts that it splits at a time.
-TABLE_WORDS, TEXTS = 1 << 18, 128
+#: Characters that are split at a time, and characters from which on a block is full.
+PIECE_CHARS, BLOCK_CHARS = 1 << 18, 1 << 21
 
 
 def read_vocabulary(path: str) -> str:
@@ -46,40 +51,107 @@ def read_vocabulary(path: str) -> str:
     return text
 
 
-class WordTable:
-    """The ids of every distinct word met so far, up to ``TABLE_WORDS`` of them, as bytes of 32-bit integers."""
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class Splitter:
+    """Cuts texts into words; the vocabulary's special tokens are words of their own."""
 
     def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = load_tokenizer(vocabulary)
+        self.borders = tokenizer.pre_tokenizer
+        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.ids: dict[str, bytes] = {}
 
-    def words(self, text: str) -> list[str]:
-        """A text cut into words; the vocabulary's special tokens are words of their own."""
-        out, start = [], 0
+    def split(self, piece: str) -> list[str]:
+        if OTHER_SCRIPTS.search(piece):
+            return [piece[a:b] for _, (a, b) in self.borders.pre_tokenize_str(piece)]
+        return WORDS.findall(piece)
+
+    def pieces(self, text: str, chars: int) -> Iterator[list[str]]:
+        """The words of a text without special tokens, those of about ``chars`` characters at a time.
+
+        What follows a piece can change its last two words (an apostrophe and the letter after it
+        may begin one word), so these are split again with the next piece.
+        """
+        start, size = 0, chars
+        while start < len(text):
+            words = self.split(text[start:start + size])
+            if start + size < len(text):
+                if len(words) < 3:
+                    size *= 2
+                    continue
+                del words[-2:]
+            yield words
+            start, size = start + sum(map(len, words)), chars
+
+    def words(self, text: str, chars: int = PIECE_CHARS) -> Iterator[list[str]]:
+        start = 0
         for mark in chain(self.special.finditer(text), [None]):
-            part = text[start:mark.start() if mark else None]
-            if OTHER_SCRIPTS.search(part):
-                out += [part[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
-            else:
-                out += WORDS.findall(part)
+            yield from self.pieces(text[start:mark.start() if mark else None], chars)
             if mark:
-                out.append(mark[0])
+                yield [mark[0]]
                 start = mark.end()
-        return out
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self.words(t) for t in texts]
-        if len(self.ids) > TABLE_WORDS:
-            self.ids.clear()
-        new = list(set().union(*split) - self.ids.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.ids.update(zip(new, (array("i", e.ids).tobytes() for e in encoded)))
-        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype=np.int32) for words in split]
+
+class Block:
+    """Texts as places in the list of their distinct words."""
+
+    def __init__(self):
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.ids, self.places, self.ends, self.chars = [], array("i"), [0], 0
+
+    def add(self, doc_id: object, text: str, splitter: Splitter) -> None:
+        for words in splitter.words(text):
+            self.places.extend(map(self.numbers.__getitem__, words))
+        self.ids.append(doc_id)
+        self.ends.append(len(self.places))
+        self.chars += len(text)
+
+    def record(self, id_type: pa.DataType) -> pa.RecordBatch:
+        """One row: the distinct ``words``, and ``texts`` with their doc_id and places."""
+        places = pa.ListArray.from_arrays(pa.array(self.ends, pa.int32()), pa.array(np.asarray(self.places)))
+        texts = pa.StructArray.from_arrays([pa.array(self.ids, id_type), places], ["doc_id", "places"])
+        return pa.RecordBatch.from_arrays([pa.array([list(self.numbers)], pa.list_(pa.string())),
+                                           pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)],
+                                          ["words", "texts"])
+
+
+def into_blocks(vocabulary: str, block_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that turns rows of (doc_id, text) into blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, block = Splitter(vocabulary), Block()
+        for batch in batches:
+            id_type = batch.schema.field(0).type
+            for doc_id, text in zip(*batch.columns):
+                block.add(doc_id.as_py(), text.as_py() or "", splitter)
+                if block.chars >= block_chars:
+                    yield block.record(id_type)
+                    block = Block()
+        if block.ids:
+            yield block.record(id_type)
+
+    return run
+
+
+def encode_words(word_column: str, vocabulary: str) -> Column:
+    """The ids of a column of single words, as an array."""
+
+    @F.pandas_udf("array<int>")
+    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = load_tokenizer(vocabulary)
+        for words in columns:
+            yield pd.Series([e.ids for e in tokenizer.encode_batch_fast(words.tolist(), add_special_tokens=False)],
+                            dtype=object)
+
+    return encode(word_column)
 
 
 def pieces_of(vocabulary: str) -> list[bytes]:
@@ -95,18 +167,6 @@ def pieces_of(vocabulary: str) -> list[bytes]:
     return pieces
 
 
-def encode_text(text_column: str, vocabulary: str) -> Column:
-    """The ids of a text column, as an array; null counts as empty."""
-
-    @F.pandas_udf("array<int>")
-    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = WordTable(vocabulary)
-        for texts in columns:
-            yield pd.Series([ids for part in batched(texts.fillna(""), TEXTS) for ids in table.encode(list(part))])
-
-    return encode(text_column)
-
-
 def decode_ids(ids_column: str, vocabulary: str) -> Column:
     """The text of a column of id arrays. Bytes that are no UTF-8 become replacement characters."""
     pieces = F.split(F.lit(",".join(p.hex() for p in pieces_of(vocabulary))), ",")
@@ -114,12 +174,29 @@ def decode_ids(ids_column: str, vocabulary: str) -> Column:
     return F.make_valid_utf8(F.unhex(joined).cast("string"))
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
-    """doc_id and ids of every whole text. Null and empty texts have no ids; repeated rows stay."""
-    ship_package(docs.sparkSession)
-    return docs.select(F.col(id_column).alias("doc_id"),
-                       encode_text(text_column, read_vocabulary(vocabulary_path)).alias("ids"))
+def encode_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_column: str = "text",
+                     block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """doc_id and ids of every whole text. Null and empty texts have no ids; repeated rows stay.
+
+    The blocks are written to a new folder of the shared work folder when this is called. A word is
+    joined once per block that has it, so a frequent word makes no task larger than the others.
+    """
+    spark, vocabulary = docs.sparkSession, read_vocabulary(vocabulary_path)
+    ship_package(spark)
+    path = run_dir(spark, "words")
+    id_type = docs.schema[id_column].dataType.simpleString()
+    (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+     .mapInArrow(into_blocks(vocabulary, block_chars),
+                 f"words array<string>, texts array<struct<doc_id: {id_type}, places: array<int>>>")
+     .withColumn("block", F.monotonically_increasing_id()).write.parquet(path))
+    blocks = spark.read.parquet(path)
+    listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    table = listed.select("word").distinct().select("word", encode_words("word", vocabulary).alias("ids"))
+    lists = (listed.join(table, "word").groupBy("block")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("word_ids")))
+    ids_of = lambda text: F.flatten(F.transform(text["places"], lambda place: F.get("word_ids", place)))
+    return blocks.select("block", "texts").join(lists, "block", "left").select(F.inline(F.transform(
+        "texts", lambda text: F.struct(text["doc_id"].alias("doc_id"), ids_of(text).alias("ids")))))
 
 
 def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
