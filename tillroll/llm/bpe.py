@@ -36,7 +36,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 OTHER_SCRIPTS = regex.compile(r"[^\u0000-՗Ḁ-῿‐-⁞₠-₿ぁ-ゖ゠-ヿ"
                               r"一-龥가-힣]")
 #: Characters that are split at a time, and characters from which on a block is full.
-PIECE_CHARS, BLOCK_CHARS = 1 << 18, 1 << 21
+PIECE_CHARS, BLOCK_CHARS = 1 << 18, 1 << 22
 
 
 def read_vocabulary(path: str) -> str:
@@ -142,14 +142,17 @@ def into_blocks(vocabulary: str, block_chars: int) -> Callable[[Iterator[pa.Reco
 
 
 def encode_words(word_column: str, vocabulary: str) -> Column:
-    """The ids of a column of single words, as an array."""
+    """The ids of a column of single words, as an array. Equal words that follow one another are encoded once."""
 
     @F.pandas_udf("array<int>")
     def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = load_tokenizer(vocabulary)
         for words in columns:
-            yield pd.Series([e.ids for e in tokenizer.encode_batch_fast(words.tolist(), add_special_tokens=False)],
-                            dtype=object)
+            places, distinct = pd.factorize(words)
+            ids = np.empty(len(distinct), dtype=object)
+            ids[:] = [np.array(e.ids, dtype=np.int32)
+                      for e in tokenizer.encode_batch_fast(distinct.tolist(), add_special_tokens=False)]
+            yield pd.Series(ids[places])
 
     return encode(word_column)
 
@@ -188,11 +191,11 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "do
     (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
      .mapInArrow(into_blocks(vocabulary, block_chars),
                  f"words array<string>, texts array<struct<doc_id: {id_type}, places: array<int>>>")
-     .withColumn("block", F.monotonically_increasing_id()).write.parquet(path))
+     .withColumn("block", F.monotonically_increasing_id()).write.parquet(path, compression="zstd"))
     blocks = spark.read.parquet(path)
-    listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    table = listed.select("word").distinct().select("word", encode_words("word", vocabulary).alias("ids"))
-    lists = (listed.join(table, "word").groupBy("block")
+    words = (blocks.select("block", F.posexplode("words").alias("place", "word"))
+             .repartition("word").sortWithinPartitions("word"))
+    lists = (words.select("block", "place", encode_words("word", vocabulary).alias("ids")).groupBy("block")
              .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("word_ids")))
     ids_of = lambda text: F.flatten(F.transform(text["places"], lambda place: F.get("word_ids", place)))
     return blocks.select("block", "texts").join(lists, "block", "left").select(F.inline(F.transform(
