@@ -13,6 +13,9 @@ that applies it to a whole table:
 - ``ppm``: score texts by prediction by partial matching.
 - ``bpe``: encode and decode texts with a byte-pair vocabulary.
 - ``urls``: filter URLs by rules and a character n-gram model.
+- ``languages``: tell a text's language by rank-order n-gram profiles.
+- ``conversations``: repair the order of roles in conversations at the least cost.
+- ``spelling``: group words that differ by one letter.
 
 ``columns``, ``running`` and ``components`` are shared helpers.
 """
