@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter
 
@@ -23,3 +24,8 @@ def test_stages_on_odd_rows(spark, sf0001):
     assert all(r.doc_id == 1 for r in kept if r.text == "the same old text, again and again")
     mixed = corpus_pipeline.mix_by_source(spark, docs, sf0001).collect()
     assert all(re.search(r"[^\x20\x09-\x0D]", r.text) for r in mixed)
+    tokens = corpus_pipeline.tokenize(spark, docs, sf0001).collect()
+    digests = [(r.doc_id, hashlib.sha256((r.text or "").encode()).hexdigest()) for r in docs.collect()]
+    assert Counter((r.doc_id, r.text_sha256) for r in tokens) == Counter(digests)
+    assert all(r.n_tokens == len(r.ids) for r in tokens)
+    assert corpus_pipeline.tokenize(spark, docs.limit(0), sf0001).count() == 0
