@@ -1,10 +1,15 @@
 """The ready-made jobs over whole tables, against a plain computation of every column."""
 
+import math
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
+from tillroll.llm.ppm import document_likelihood
 from tillroll.llm.simhash import similar_documents
 from tillroll.llm.urls import judge_pages
 from tillroll.llm.vector_search import nearest_embeddings
@@ -23,10 +28,13 @@ def test_nearest_embeddings(spark, sf0001):
     assert want and len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
 def print_by_hand(text):
     """More than half of the shingles' hashes have a bit: the fingerprint has it."""
-    lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+    words = words_of(text)
     shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
     hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
@@ -63,3 +71,19 @@ def test_judged_pages(spark, sf0001):
         rule = max(fits, key=lambda hp: len("".join(hp)), default=None)
         assert (r.host, r.path, r.rule) == (host, path, rule and "".join(rule))
         assert r.verdict == rules[rule] if rule else r.verdict in ("allow", "block")
+
+
+def test_document_likelihood(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()
+    tokens = {r.doc_id: [*words_of(r.text), None] for r in rows}
+    held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in tokens}
+    counts = Counter(t for i, own in tokens.items() if not held_out[i] for t in own)
+    total = counts.total()
+    got = document_likelihood(spark, sf0001).collect()
+    assert sorted(r.doc_id for r in got) == sorted(tokens)
+    for r in got:
+        own = tokens[r.doc_id]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            held_out[r.doc_id], len(own), sum(counts[t] > 0 for t in own), total)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        assert r.score < 0
