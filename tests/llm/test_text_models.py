@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.rows import SCHEMA, documents
-from tillroll.llm.bpe import (OTHER_SCRIPTS, WORDS, Splitter, decode_documents, encode_documents, read_vocabulary,
+from tillroll.llm.bpe import (OTHER_SCRIPTS, WORDS, Splitter, WordTable, decode_documents, encode_documents, read_vocabulary,
                               tokenize_documents, tokenizer_file)
 from tillroll.llm.licenses import (HEADERS, TEMPLATES, Search, Templates, all_templates, find_notices, full_texts,
                                    normal_words, scan_licenses)
@@ -124,6 +124,18 @@ def test_tokens_equal_the_library(spark):
     assert encode_documents(docs.filter("text = ''"), tokenizer_file()).first().ids == []
 
 
+def test_encoding_moves_no_text_between_tasks(spark):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    assert "Exchange" not in encode_documents(docs, tokenizer_file())._jdf.queryExecution().toString()
+
+
+def test_word_table_starts_anew_when_full():
+    table, tokenizer = WordTable(read_vocabulary(tokenizer_file()), most=5), Tokenizer.from_file(tokenizer_file())
+    for texts in [["one two three four", "", "one"], ["five six seven", "two"], ["one six"]]:
+        assert table.encode(texts).to_pylist() == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(table.ids) <= 5 + 3
+
+
 def test_digests_of_all_documents(spark, sf0001):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}

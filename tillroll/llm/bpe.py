@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding of whole texts through a table of distinct words.
 
 A byte-level vocabulary never merges across word borders, so a word's ids do not depend on where it
-stands. Texts are split into words and kept in blocks: a list of the block's distinct words, and each
-text as places in that list. The distinct words of all blocks form one table, in which every word is
-encoded once. Its ids are joined to the lists of the blocks, and from there put back by position.
+stands. Each task splits its texts into words, keeps a bounded table of the distinct ones with their
+ids, and puts the ids back by position. Nothing is shuffled or written, and texts are split in pieces,
+so neither the size of the data nor that of a text needs more memory for words.
 
 Decoding looks up each id's piece of text in the vocabulary, whose size does not grow with the data.
 """
@@ -14,12 +14,10 @@ import json
 import os
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillroll.session import run_dir, ship_package
+from tillroll.session import ship_package
 from tillroll.sources.tables import read_table
 
 #: The word borders of byte-level vocabularies.
@@ -35,8 +33,10 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Outside these old blocks, the Unicode tables of two libraries may class a character differently.
 OTHER_SCRIPTS = regex.compile(r"[^\u0000-՗Ḁ-῿‐-⁞₠-₿ぁ-ゖ゠-ヿ"
                               r"一-龥가-힣]")
-#: Characters that are split at a time, and characters from which on a block is full.
-PIECE_CHARS, BLOCK_CHARS = 1 << 18, 1 << 22
+#: Characters that are split at a time, pieces that are encoded together, and characters from which on texts are handed on.
+PIECE_CHARS, PIECES, BLOCK_CHARS = 1 << 18, 32, 1 << 22
+#: Distinct words from which on a task starts its table anew.
+TABLE_WORDS = 1 << 18
 
 
 def read_vocabulary(path: str) -> str:
@@ -99,64 +99,51 @@ class Splitter:
                 start = mark.end()
 
 
-class Block:
-    """Texts as places in the list of their distinct words."""
+class WordTable:
+    """The ids of the distinct words met so far, as bytes of 32-bit integers."""
 
-    def __init__(self):
-        self.numbers: defaultdict[str, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
-        self.ids, self.places, self.ends, self.chars = [], array("i"), [0], 0
+    def __init__(self, vocabulary: str, most: int = TABLE_WORDS):
+        self.tokenizer, self.splitter = load_tokenizer(vocabulary), Splitter(vocabulary)
+        self.most, self.ids = most, {}
 
-    def add(self, doc_id: object, text: str, splitter: Splitter) -> None:
-        for words in splitter.words(text):
-            self.places.extend(map(self.numbers.__getitem__, words))
-        self.ids.append(doc_id)
-        self.ends.append(len(self.places))
-        self.chars += len(text)
+    def add(self, words: set[str]) -> None:
+        if len(self.ids) > self.most:
+            self.ids.clear()
+        new = list(words - self.ids.keys())
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.ids.update(zip(new, (array("i", e.ids).tobytes() for e in encoded)))
 
-    def record(self, id_type: pa.DataType) -> pa.RecordBatch:
-        """One row: the distinct ``words``, and ``texts`` with their doc_id and places."""
-        places = pa.ListArray.from_arrays(pa.array(self.ends, pa.int32()), pa.array(np.asarray(self.places)))
-        texts = pa.StructArray.from_arrays([pa.array(self.ids, id_type), places], ["doc_id", "places"])
-        return pa.RecordBatch.from_arrays([pa.array([list(self.numbers)], pa.list_(pa.string())),
-                                           pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)],
-                                          ["words", "texts"])
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text."""
+        found = [[] for _ in texts]
+        pieces = ((ids, words) for ids, text in zip(found, texts) for words in self.splitter.words(text))
+        for some in batched(pieces, PIECES):
+            self.add(set().union(*(words for _, words in some)))
+            for ids, words in some:
+                ids.append(b"".join(map(self.ids.__getitem__, words)))
+        ends = np.cumsum([0] + [sum(map(len, ids)) // 4 for ids in found])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                        pa.array(np.frombuffer(b"".join(chain.from_iterable(found)), dtype=np.int32)))
 
 
-def into_blocks(vocabulary: str, block_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function for ``mapInArrow`` that turns rows of (doc_id, text) into blocks."""
+def encode_rows(vocabulary: str, block_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that turns rows of (doc_id, text) into rows of (doc_id, ids)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, block = Splitter(vocabulary), Block()
+        table = WordTable(vocabulary)
         for batch in batches:
-            id_type = batch.schema.field(0).type
-            for doc_id, text in zip(*batch.columns):
-                block.add(doc_id.as_py(), text.as_py() or "", splitter)
-                if block.chars >= block_chars:
-                    yield block.record(id_type)
-                    block = Block()
-        if block.ids:
-            yield block.record(id_type)
+            start, texts, chars = 0, [], 0
+            for text in batch.column(1):
+                texts.append(text.as_py() or "")
+                chars += len(texts[-1])
+                if chars >= block_chars or start + len(texts) == len(batch):
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), table.encode(texts)],
+                                                     ["doc_id", "ids"])
+                    start, texts, chars = start + len(texts), [], 0
 
     return run
 
 
-def encode_words(word_column: str, vocabulary: str) -> Column:
-    """The ids of a column of single words, as an array. Equal words that follow one another are encoded once."""
-
-    @F.pandas_udf("array<int>")
-    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = load_tokenizer(vocabulary)
-        for words in columns:
-            places, distinct = pd.factorize(words)
-            ids = np.empty(len(distinct), dtype=object)
-            ids[:] = [np.array(e.ids, dtype=np.int32)
-                      for e in tokenizer.encode_batch_fast(distinct.tolist(), add_special_tokens=False)]
-            yield pd.Series(ids[places])
-
-    return encode(word_column)
-
-
 def pieces_of(vocabulary: str) -> list[bytes]:
     """The bytes of each id. The vocabulary writes bytes as printable characters: those that are
     printable in Latin-1 as themselves, the others in order by the characters from 256 on."""
@@ -179,27 +166,11 @@ def decode_ids(ids_column: str, vocabulary: str) -> Column:
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_column: str = "text",
                      block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """doc_id and ids of every whole text. Null and empty texts have no ids; repeated rows stay.
-
-    The blocks are written to a new folder of the shared work folder when this is called. A word is
-    joined once per block that has it, so a frequent word makes no task larger than the others.
-    """
-    spark, vocabulary = docs.sparkSession, read_vocabulary(vocabulary_path)
-    ship_package(spark)
-    path = run_dir(spark, "words")
+    """doc_id and ids of every whole text. Null and empty texts have no ids; repeated rows stay."""
+    ship_package(docs.sparkSession)
     id_type = docs.schema[id_column].dataType.simpleString()
-    (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-     .mapInArrow(into_blocks(vocabulary, block_chars),
-                 f"words array<string>, texts array<struct<doc_id: {id_type}, places: array<int>>>")
-     .withColumn("block", F.monotonically_increasing_id()).write.parquet(path, compression="zstd"))
-    blocks = spark.read.parquet(path)
-    words = (blocks.select("block", F.posexplode("words").alias("place", "word"))
-             .repartition("word").sortWithinPartitions("word"))
-    lists = (words.select("block", "place", encode_words("word", vocabulary).alias("ids")).groupBy("block")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("word_ids")))
-    ids_of = lambda text: F.flatten(F.transform(text["places"], lambda place: F.get("word_ids", place)))
-    return blocks.select("block", "texts").join(lists, "block", "left").select(F.inline(F.transform(
-        "texts", lambda text: F.struct(text["doc_id"].alias("doc_id"), ids_of(text).alias("ids")))))
+    return (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+            .mapInArrow(encode_rows(read_vocabulary(vocabulary_path), block_chars), f"doc_id {id_type}, ids array<int>"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
