@@ -29,3 +29,5 @@ def test_stages_on_odd_rows(spark, sf0001):
     assert Counter((r.doc_id, r.text_sha256) for r in tokens) == Counter(digests)
     assert all(r.n_tokens == len(r.ids) for r in tokens)
     assert corpus_pipeline.tokenize(spark, docs.limit(0), sf0001).count() == 0
+    plan = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{sf0001}/documents.parquet"), sf0001)._jdf.queryExecution().toString()
+    assert "Exchange" not in plan
