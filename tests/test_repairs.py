@@ -38,6 +38,13 @@ def test_repairs_equal_all_comparisons(spark):
     assert got == {(c, w): v for c in ("a", "b") for w, v in want.items()}
 
 
+def test_no_text_is_copied_to_its_rests(spark):
+    values = spark.createDataFrame([("c", "EIRE", 9), ("c", "EIREs", 1)], "column string, value string, rows long")
+    plan = close_repairs(values)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "windowspecdefinition" in line]
+    assert windows and not any(text in line for line in windows for text in ("digits", "column", "value", "own"))
+
+
 def test_reconciliation_reads_only_blocks_that_differ(spark):
     source = spark.range(5000).select(F.col("id").cast("string").alias("InvoiceNo"), F.lit(1).alias("line_no"),
                                       (F.col("id") % 7).alias("q"), F.lit(None).cast("string").alias("text"))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import ship_package
+from tillroll.session import shared_dir, ship_package
 
 
 #: Texts are numbers in base ``BASE`` modulo this prime, so that a rest's number follows from its two ends.
@@ -44,26 +44,32 @@ def close_repairs(values: DataFrame) -> DataFrame:
     case, they are equal (distance 0) or one inserted, deleted or replaced character apart (distance 1), and
     if they hold the same digits in the same order. Of equally frequent repairs the smallest text counts.
     """
+    shared_dir(values.sparkSession)
     ship_package(values.sparkSession)
-    plain = F.lower(F.trim("value"))
-    rank = F.struct((-F.col("rows")).alias("less"), F.col("value").alias("value"), F.col("plain").alias("plain"))
-    ranked = values.withColumn("plain", plain).select(
-        "column", "plain", F.regexp_replace("plain", r"\P{Nd}", "").alias("digits"), rank.alias("own"))
+    # Places in the order of preference stand for the values, so that no text is copied to each of its rests.
+    ranked = (values.withColumn("plain", F.lower(F.trim("value"))).orderBy(F.desc("rows"), "value", "column")
+              .withColumn("place", F.monotonically_increasing_id()).checkpoint())
+    digits = F.regexp_replace("plain", r"\P{Nd}", "")
     numbers = F.pandas_udf(lambda texts: pd.Series([text_numbers(t) for t in texts]), "array<binary>")
-    entry = lambda place, number, whole: F.struct(place.alias("place"), number.alias("number"), F.lit(whole).alias("whole"))
+    # 128 bits for the column, the digits, the deleted character's place and what is left.
+    entry = lambda deleted, number, whole: F.struct(*[F.xxhash64(F.lit(seed), "column", "digits", deleted, number).alias(name)
+                                                      for seed, name in enumerate(["rest", "check"])], F.lit(whole).alias("whole"))
     whole_text = F.lit(0)
-    entries = F.flatten(F.transform("numbers", lambda number, place: F.when(
-        place == 0, F.array(entry(whole_text, number, True))).otherwise(
-        F.array(entry(place, number, True), entry(whole_text, number, False)))))
-    group = Window.partitionBy("column", "digits", "place", "number")
-    whole = F.min(F.when(F.col("whole"), F.col("own"))).over(group)
-    longer = F.min(F.when(~F.col("whole"), F.col("own"))).over(group)
-    met = ranked.withColumn("numbers", numbers("plain")).select("column", "digits", "own", F.explode(entries).alias("e")).select("column", "digits", "own", "e.*").select(
-        "column", "own", F.when(F.col("whole"), F.least(whole, longer)).otherwise(whole).alias("best"))
-    return (met.where(F.col("best.less") < F.col("own.less")).groupBy("column", "own").agg(F.min("best").alias("best"))
-            .select("column", "own.value", (-F.col("own.less")).alias("rows"), F.col("best.value").alias("repair"),
-                    (-F.col("best.less")).alias("repair_rows"),
-                    F.when(F.col("own.plain") == F.col("best.plain"), 0).otherwise(1).alias("distance")))
+    entries = F.flatten(F.transform("numbers", lambda number, deleted: F.when(
+        deleted == 0, F.array(entry(whole_text, number, True))).otherwise(
+        F.array(entry(deleted, number, True), entry(whole_text, number, False)))))
+    group = Window.partitionBy("rest", "check")
+    whole = F.min(F.when(F.col("whole"), F.col("place"))).over(group)
+    longer = F.min(F.when(~F.col("whole"), F.col("place"))).over(group)
+    met = (ranked.select("place", "column", digits.alias("digits"), numbers("plain").alias("numbers"))
+           .select("place", F.explode(entries).alias("e")).select("place", "e.*")
+           .select("place", F.when(F.col("whole"), F.least(whole, longer)).otherwise(whole).alias("best")))
+    best = met.where(F.col("best") < F.col("place")).groupBy("place").agg(F.min("best").alias("best"))
+    repairs = ranked.select(F.col("place").alias("best"), F.col("value").alias("repair"), F.col("rows").alias("repair_rows"),
+                            F.col("plain").alias("repair_plain"))
+    return (ranked.join(best, "place").join(repairs, "best").where(F.col("repair_rows") > F.col("rows"))
+            .select("column", "value", "rows", "repair", "repair_rows",
+                    F.when(F.col("plain") == F.col("repair_plain"), 0).otherwise(1).alias("distance")))
 
 
 def propose_repairs(df: DataFrame, columns: list[str]) -> DataFrame:
