@@ -11,6 +11,7 @@ from tillroll.plans import analysis, loads
 from tillroll.plans.sales import retail_lines
 from tillroll.schemas import SALES_COLUMNS
 from tillroll.session import list_files
+from tillroll.sinks.csv import write_csv
 from tillroll.sources.tables import read_table
 
 
@@ -82,6 +83,14 @@ def parts_of(table):
     return {(r[table.PART], r[table.MERGE]) for r in table._places().collect()}
 
 
+def test_enough_parts_are_written_as_they_are(spark, tmp_path):
+    write_csv(spark.range(0, 60, 1, 6), str(tmp_path / "six"), partitions=4)
+    parts = [pd.read_csv(f)["id"].tolist() for f in sorted((tmp_path / "six").glob("part-*.csv"))]
+    assert parts == [list(range(start, start + 10)) for start in range(0, 60, 10)]
+    write_csv(spark.range(0, 60, 1, 2), str(tmp_path / "four"), partitions=4)
+    assert len(list((tmp_path / "four").glob("part-*.csv"))) == 4
+
+
 def test_later_merges_leave_untouched_partitions_alone(spark, sf001):
     from tillroll.session import run_dir, unique_name
     arrivals = read_table(spark, sf001, "retail_arrivals")
