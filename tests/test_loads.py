@@ -91,6 +91,14 @@ def test_enough_parts_are_written_as_they_are(spark, tmp_path):
     assert len(list((tmp_path / "four").glob("part-*.csv"))) == 4
 
 
+def test_csv_of_a_warehouse_load_is_compressed(spark, odd, tmp_path):
+    lines, payloads = retail_lines(spark, odd), read_table(spark, odd, "rate_payloads")
+    table = loads.run_retail_to_warehouse(lines, payloads, str(tmp_path), "compressed_load")
+    files = [f for f in list_files(spark, str(tmp_path / "result")) if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.lz4") for f in files)
+    assert Counter(map(norm, table.collect())) == Counter(map(norm, loads.retail_etl(spark, odd).collect()))
+
+
 def test_later_merges_leave_untouched_partitions_alone(spark, sf001):
     from tillroll.session import run_dir, unique_name
     arrivals = read_table(spark, sf001, "retail_arrivals")
