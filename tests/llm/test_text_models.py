@@ -3,9 +3,12 @@
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +18,7 @@ from tillroll.llm.bpe import (OTHER_SCRIPTS, WORDS, Splitter, WordTable, decode_
                               tokenize_documents, tokenizer_file)
 from tillroll.llm.licenses import (HEADERS, TEMPLATES, Search, Templates, all_templates, find_notices, full_texts,
                                    normal_words, scan_licenses)
-from tillroll.llm.ppm import EDGE, score_texts
+from tillroll.llm.ppm import EDGE, count_texts, look_up_texts, score_texts
 from tillroll.llm.quality import Discriminant, document_quality, fit
 from tillroll.llm.urls import RULES, judge_urls, train
 
@@ -210,6 +213,18 @@ def test_likelihood(spark, monkeypatch):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_likelihood_of_many_texts_in_bounded_memory():
+    texts = [bytes(row) for row in np.random.default_rng(3).integers(32, 40, (4000, 1000), dtype=np.uint8)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(4000), "learn": [i % 7 != 2 for i in range(4000)], "text": texts})
+    none = SimpleNamespace(value=(np.zeros(0, dtype=np.int64), np.zeros(0)))
+    for run, column in ((count_texts(5), "n"), (look_up_texts(none, 5), "n_tokens")):
+        tracemalloc.start()
+        assert sum(sum(out.column(column).to_pylist()) for out in run(iter([batch]))) > 4000
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 50 * 4_000_000
+
+
 def test_urls(spark):
     rows = [(1, "https://www.Shop.NET/en/1?x=/fr/"), (2, "http://a.example.net/en/9"), (3, "http://example.com/de/#a"),
             (4, "http://a.org/fr/x"), (5, "http://notexample.com/de/"), (6, None), (7, "no scheme"), (8, "x://net"),

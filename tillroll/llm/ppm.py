@@ -8,10 +8,11 @@ have predicted are excluded. The same pass counts words, for a unigram model to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,20 +23,21 @@ from tillroll.sources.tables import read_table
 EDGE = 0xFF
 #: The key of a text's end among the words. All word keys are negative, those of byte sequences are not.
 END = -1
-#: Bytes of text looked at together, in one task.
-SLICE = 1 << 22
+#: Bytes of text whose keys are counted together in a task, and those whose keys are made at a time, which takes
+#: up to a hundred times as much memory.
+SLICE, PART = 1 << 22, 1 << 19
 #: At most this many frequent keys are sent to all tasks; the others are joined.
 FREQUENT = 1 << 21
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts with about ``SLICE`` bytes together."""
+def slices(texts: list[bytes], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts with about ``most`` bytes together."""
     start, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size >= SLICE:
+        if size >= most:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):
@@ -80,21 +82,30 @@ def text_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([owner[real], owner[starts], np.arange(len(texts))]))
 
 
-def count_keys(docs: DataFrame, order: int) -> DataFrame:
-    """(key, n) of all keys in (text, learn): how often each occurs in the texts to learn from, or 0."""
+def count_texts(order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that turns rows of (text, learn) into (key, n), slice by slice."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, learn = batch.column("text").to_pylist(), np.array(batch.column("learn").to_pylist(), dtype=bool)
-            for a, b in slices(texts):
-                keys, owner = text_keys(texts[a:b], order)
-                known = learn[a:b][owner]
-                found, n = np.unique(keys[known], return_counts=True)
-                other = np.unique(keys[~known])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([found, other])), pa.array(
-                    np.concatenate([n, np.zeros(len(other), dtype=np.int64)]))], names=["key", "n"])
+            for a, b in slices(texts, SLICE):
+                known, other = [], []
+                for c, d in slices(texts[a:b], PART):
+                    keys, owner = text_keys(texts[a + c:a + d], order)
+                    learnt = learn[a + c:a + d][owner]
+                    known.append(keys[learnt])
+                    other.append(np.unique(keys[~learnt]))
+                found, n = np.unique(np.concatenate(known), return_counts=True)
+                rest = np.unique(np.concatenate(other))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([found, rest])), pa.array(
+                    np.concatenate([n, np.zeros(len(rest), dtype=np.int64)]))], names=["key", "n"])
+
+    return run
 
-    return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+def count_keys(docs: DataFrame, order: int) -> DataFrame:
+    """(key, n) of all keys in (text, learn): how often each occurs in the texts to learn from, or 0."""
+    return docs.mapInArrow(count_texts(order), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def predict_bytes(counts: DataFrame, order: int) -> DataFrame:
@@ -142,6 +153,35 @@ def frequent_values(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], found[order]
 
 
+def look_up_texts(frequent: Broadcast, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that adds up the ``frequent`` values of each text and lists its other keys."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, value = frequent.value
+        for batch in batches:
+            batch_texts = batch.column("text").to_pylist()
+            for a, b in slices(batch_texts, PART):
+                keys, owner = text_keys(batch_texts[a:b], order)
+                by_key = np.argsort(keys)
+                keys, owner = keys[by_key], owner[by_key]
+                at = np.searchsorted(known, keys)
+                hit = at < len(known)
+                hit[hit] = known[at[hit]] == keys[hit]
+                found, word = value[at[hit]], keys[hit] < 0
+                per_text = lambda who, what=None: np.bincount(who, what, minlength=b - a).astype(
+                    np.int64 if what is None else np.float64)
+                rest = np.argsort(owner[~hit], kind="stable")
+                ends = np.concatenate([[0], np.cumsum(per_text(owner[~hit]))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    *(batch.column(c).slice(a, b - a) for c in ("doc_id", "learn")),
+                    pa.array(per_text(owner[keys < 0])), pa.array(per_text(owner[hit][word])),
+                    pa.array(per_text(owner[hit][word], found[word])), pa.array(per_text(owner[hit][~word], found[~word])),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[~hit][rest])),
+                ], names=["doc_id", "learn", "n_tokens", "known", "words", "bytes", "rare"])
+
+    return run
+
+
 def score_texts(docs: DataFrame, learn: Column, order: int = 5, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Score every whole text by a model learnt from the rows where ``learn`` is true.
@@ -164,31 +204,8 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 5, id_column: str =
         words.withColumn("value", F.log10(F.col("n") + 1.0))).checkpoint()
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_values(values))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, value = frequent.value
-        for batch in batches:
-            batch_texts = batch.column("text").to_pylist()
-            for a, b in slices(batch_texts):
-                keys, owner = text_keys(batch_texts[a:b], order)
-                by_key = np.argsort(keys)
-                keys, owner = keys[by_key], owner[by_key]
-                at = np.searchsorted(known, keys)
-                hit = np.append(known, 0)[at] == keys
-                hit &= at < len(known)
-                found, word = value[at[hit]], keys[hit] < 0
-                per_text = lambda who, what=None: np.bincount(who, what, minlength=b - a).astype(
-                    np.int64 if what is None else np.float64)
-                rest = np.argsort(owner[~hit], kind="stable")
-                ends = np.concatenate([[0], np.cumsum(per_text(owner[~hit]))]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    *(batch.column(c).slice(a, b - a) for c in ("doc_id", "learn")),
-                    pa.array(per_text(owner[keys < 0])), pa.array(per_text(owner[hit][word])),
-                    pa.array(per_text(owner[hit][word], found[word])), pa.array(per_text(owner[hit][~word], found[~word])),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[~hit][rest])),
-                ], names=["doc_id", "learn", "n_tokens", "known", "words", "bytes", "rare"])
-
     kind = texts.schema["doc_id"].dataType.simpleString()
-    scored = (texts.mapInArrow(look_up, f"doc_id {kind}, learn boolean, n_tokens long, known long, words double, "
+    scored = (texts.mapInArrow(look_up_texts(frequent, order), f"doc_id {kind}, learn boolean, n_tokens long, known long, words double, "
                                         "bytes double, rare array<long>")
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     word = F.col("key") < 0
