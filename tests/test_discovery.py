@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tillroll.operators.dependencies import find_dependencies
@@ -54,6 +55,23 @@ def test_frequent_sets_equal_a_full_count(spark):
         assert (n, share, lift) == (counts[s], pytest.approx(n / 700), pytest.approx(n / 700 / chance))
 
 
+def test_baskets_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def basket(i):
+        made.add(1)
+        return [c for n, c in enumerate("abcde") if i % (n + 2) == 0]
+
+    sets = frequent_sets(spark.range(240).select(basket("id").alias("items")))
+    assert {"".join(r.products) for r in sets.collect()} >= {"ab", "abc", "abcde"} and made.value == 240
+
+
+def test_without_frequent_sets(spark):
+    baskets = spark.createDataFrame([(["a"],), (["b"],), ([],)], "items array<string>")
+    assert frequent_sets(baskets).count() == frequent_sets(baskets.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_restated_revenue(spark, request, which):
     data = request.getfixturevalue(which)
