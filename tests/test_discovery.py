@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from tillroll.operators import dependencies
 from tillroll.operators.dependencies import find_dependencies
 from tillroll.plans.discovery import frequent_sets
 from tillroll.plans.pricing import REVENUE_RESTATEMENTS_SQL, revenue_restatements
+from tillroll.plans.sales import retail_lines
 
 
 def exceptions(rows, x, a):
@@ -41,6 +43,18 @@ def test_dependencies_equal_a_full_search(spark):
     assert (("code",), "name") in {g[:2] for g in got} and find_dependencies(table.limit(0)).count() == 0
 
 
+def test_only_sets_beside_the_border_are_counted_over_all_rows(spark, sf001, monkeypatch):
+    counted, count = [], dependencies.count_kept
+
+    def watched(df, pairs, step=1):
+        counted.extend(pairs if step == 1 else [])
+        return count(df, pairs, step)
+
+    monkeypatch.setattr(dependencies, "count_kept", watched)
+    found = find_dependencies(retail_lines(spark, sf001)).count()
+    assert found > 20 and found <= len(counted) < 3 * found and len(set(counted)) == len(counted)
+
+
 def test_frequent_sets_equal_a_full_count(spark):
     rng = random.Random(7)
     baskets = [sorted({c for c in "abcdefgh" if rng.random() < 0.25} | {rng.choice("xyz")}) for _ in range(700)]
