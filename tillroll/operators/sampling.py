@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import row_hash
+from tillroll.session import gather_equal_rows
 
 
 def sample_groups(df: DataFrame, group: str, size: int) -> DataFrame:
@@ -17,7 +18,7 @@ def sample_groups(df: DataFrame, group: str, size: int) -> DataFrame:
     between them, so a row that repeats without end costs no more than ``size`` rows.
     """
     columns = df.columns
-    copies = df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count("*").alias("copies of the row"))
+    copies = gather_equal_rows(df).groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count("*").alias("copies of the row"))
     n, seed = F.col("`copies of the row`"), row_hash(columns)
     uniform = lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(2**52)) + 0.5) / 2**52
     gaps = F.transform(F.sequence(F.lit(1), F.least(n, F.lit(size))), lambda i: -F.log(uniform(i)) / (n - i + 1))
