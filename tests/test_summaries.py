@@ -12,6 +12,7 @@ from tests.compare import norm
 from tillroll.operators.charts import density_curve, scatter_cells
 from tillroll.operators.rolling import daily_summaries, profile_ranges
 from tillroll.operators.sampling import sample_groups
+from tillroll.plans.exploration import duplicate_lines
 from tillroll.plans.profiling import country_sample
 
 
@@ -81,7 +82,7 @@ def test_density_error_bound(spark):
     assert len(rows) == 200 and norm(rows[0]["x"]) == pytest.approx(values.min() - 3 * h)
 
 
-@pytest.mark.parametrize("job", [country_sample])
+@pytest.mark.parametrize("job", [duplicate_lines, country_sample])
 def test_rows_are_spread_before_they_are_grouped(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange") > plan.rindex("HashAggregate")

@@ -27,6 +27,7 @@ from tillroll.operators.ranking import row_number, top_k
 from tillroll.plans.sales import retail_lines, sales_view
 from tillroll.plans.statements import SALES_VIEW_SQL, any_time_sql, day_first_sql
 from tillroll.schemas import SALES_COLUMNS
+from tillroll.session import gather_equal_rows
 
 
 def positive_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ DISTINCT_COUNTRIES_SQL = "SELECT DISTINCT Country FROM retail_lines"
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows occurring more than once (all eight columns equal, null equal to null) and their copies."""
-    return (retail_lines(spark, data_dir).groupBy(*SALES_COLUMNS)
+    return (gather_equal_rows(retail_lines(spark, data_dir)).groupBy(*SALES_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
 
 
