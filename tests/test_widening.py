@@ -4,6 +4,7 @@ import pytest
 
 from tillroll.session import unique_name
 from tillroll.sinks.widening import load_csv, wider
+from tillroll.sources import inference
 
 
 def write(folder, name, text):
@@ -52,3 +53,13 @@ def test_other_tables_are_refused(spark, tmp_path):
     spark.range(3).createTempView(name)
     with pytest.raises(ValueError):
         load_csv(spark, write(tmp_path, "x.csv", "id\n1\n"), name)
+
+
+def test_forms_are_worked_out_by_the_same_code_for_any_number_of_columns(spark, monkeypatch):
+    calls, form_of = [], inference.form_of
+    monkeypatch.setattr(inference, "form_of", lambda value: calls.append(value) or form_of(value))
+    texts = spark.createDataFrame([("1", None, "x", "2.5"), ("2147483648", None, "", None)], "a string, `b.c` string, `d``e` string, f string")
+    assert inference.detect_types(texts) == {
+        "a": ("bigint", "bigint"), "b.c": (None, "string"), "d`e": ("string", "string"), "f": ("double", "double")}
+    assert len(calls) == 1
+    assert set(inference.detect_types(texts.limit(0)).values()) == {(None, "string")}

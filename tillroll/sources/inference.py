@@ -58,16 +58,28 @@ def form_of(value: str) -> str:
         WHEN {looks("timestamp_ntz")} THEN if({same("timestamp_ntz")}, {TIME}, {OTHER_TIME}) ELSE {TEXT} END"""
 
 
+def column_forms(texts: DataFrame) -> DataFrame:
+    """All forms that each text column holds, by the column's place; 0 for a column of nulls.
+
+    The columns are stacked into one, so that the form of a value is worked out once, by code that is as short for
+    many columns as for one: ``bit_or`` evaluates an expression twice, and the forms of all columns side by side
+    make a method too long for the JVM to compile.
+    """
+    places = [str(i) for i in range(len(texts.columns))]
+    stacked = texts.toDF(*places).unpivot([], places, "place", "text")
+    return stacked.select("place", F.expr(form_of("text")).alias("form")).groupBy("place").agg(F.bit_or("form").alias("forms"))
+
+
 def detect_types(texts: DataFrame) -> dict[str, tuple[str | None, str]]:
     """For each text column the first type that fits all its values, and the type that also keeps their texts.
 
     The first is None for a column of nulls. Whole numbers that a double cannot hold stay text. The second
     is ``string`` where values are written in another way than the type writes them, such as 1.50.
     """
-    quoted = ["`" + c.replace("`", "``") + "`" for c in texts.columns]
-    found = texts.agg(*[F.expr(f"bit_or({form_of(c)})").alias(str(i)) for i, c in enumerate(quoted)]).first()
+    found = {int(row["place"]): row["forms"] for row in column_forms(texts).collect()}
     types = {}
-    for column, forms in zip(texts.columns, found):
+    for place, column in enumerate(texts.columns):
+        forms = found.get(place)
         kind = next((k for k, fitting in FITTING.items() if not forms & ~fitting), "string") if forms else None
         keeps_text = kind is not None and not (kind == "double" and forms != NUMBER or forms & OTHER_TIME)
         types[column] = kind, kind if keeps_text else "string"
