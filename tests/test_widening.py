@@ -1,5 +1,7 @@
 """CSV loads that detect types and widen a table's columns."""
 
+import re
+
 import pytest
 
 from tillroll.session import unique_name
@@ -63,3 +65,27 @@ def test_forms_are_worked_out_by_the_same_code_for_any_number_of_columns(spark,
         "a": ("bigint", "bigint"), "b.c": (None, "string"), "d`e": ("string", "string"), "f": ("double", "double")}
     assert len(calls) == 1
     assert set(inference.detect_types(texts.limit(0)).values()) == {(None, "string")}
+
+
+def test_forms_of_texts(spark):
+    forms = {
+        inference.INT: ["0", "7", "-7", "2147483647", "-2147483648"],
+        inference.EXACT: ["2147483648", "-2147483649", "9007199254740992", "-9007199254740992"],
+        inference.LONG: ["9007199254740993", "9223372036854775807", "-9223372036854775808"],
+        inference.NUMBER: ["0.5", "-0.0", "1.0E10", "1.5E-7", "NaN", "Infinity", "-Infinity"],
+        inference.OTHER_NUMBER: ["-0", "1.50", "1E5", "100000000.0", "1.0E999", "0.1000000000000000055"],
+        inference.BOOLEAN: ["true", "false"],
+        inference.DATE: ["2012-02-29", "0001-01-01"],
+        inference.TIME: ["2012-02-29T23:59:59", "2012-02-29T10:00:00", "2012-02-29T10:00:00.25", "2012-02-29T10:00:00.000001"],
+        inference.OTHER_TIME: ["2012-02-29T10:00:00.0", "2012-02-29T10:00:00.250"],
+        inference.TEXT: ["", " 1", "1 ", "1\n", "+1", "007", "9223372036854775808", "-9223372036854775809", ".5", "1.", "1e5", "1.5d", "nan",
+                         "TRUE", "t", "2011-02-29", "2011-02-29T10:00:00", "2012-02-29T24:00:00", "2012-02-29T10:00:60", "2012-02-29 10:00:00",
+                         "2012-02-29T10:00", "2012-02-29T10:00:00Z", "2012-02-29T10:00:00.0000001", "x"],
+        0: [None]}
+    texts = spark.createDataFrame([(form, text) for form, same in forms.items() for text in same], "form int, text string")
+    assert texts.selectExpr("form", "text", f"{inference.form_of('text')} AS found").where("form <> found").collect() == []
+
+
+def test_each_shape_is_matched_once():
+    shapes = re.findall("rlike r'(.+?)'", inference.form_of("text"))
+    assert shapes and len(shapes) == len(set(shapes))

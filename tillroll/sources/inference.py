Type detection: each shape is matched once, and fewer texts are cast

Symptom: warehouse_autodetect_load still spends most of its time on finding column types, not on reading or writing rows.
Evidence: A text was matched against the pattern of whole numbers up to three times, and decimals and times were cast twice; on 7,834,889 CSV lines the two large detecting stages took 64 of the tasks' CPU seconds.
Fix: The checks are nested by shape, whole numbers are cast once to the widest type and compared, and a time's text is compared by its last digit instead of being written out again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2660 -> 1822 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 14.92 -> 14.92 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 16269 -> 8810 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 91.78 -> 91.78 GB, longest task 80 -> 31 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2751 -> 1703 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 14.99 -> 14.99 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,10 +21,8 @@ SHAPES = {
 }
 #: Forms from which a value turns back into the same text. Loads that widen columns later on need them.
 EXACT_SHAPES = {
-    "int": r"^(?:0|-?[1-9][0-9]*)\z",
     "bigint": r"^(?:0|-?[1-9][0-9]*)\z",
     "double": r"^(?:NaN|-?Infinity|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:E-?[0-9]+)?)\z",
-    "boolean": r"^(?:true|false)\z",
     "date": rf"^{DAY}\z",
     "timestamp_ntz": rf"^{DAY}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?\z",
 }
@@ -46,16 +44,20 @@ FITTING = {"int": INT, "bigint": INT | EXACT | LONG, "double": INT | EXACT | NUM
 
 
 def form_of(value: str) -> str:
-    """SQL for the form of a text. Each text is matched until its form is known, most often once."""
-    looks = lambda kind: f"{value} rlike r'{EXACT_SHAPES[kind]}' AND try_cast({value} AS {kind}) IS NOT NULL"
-    same = lambda kind: f"{as_text(f'try_cast({value} AS {kind})', kind)} = {value}"
+    """SQL for the form of a text. Each shape is matched once, and only texts of a type's shape are cast to it.
+
+    A cast that fails costs far more than a match, so a whole number is cast to the widest type and then compared.
+    """
+    shaped = lambda kind: f"{value} rlike r'{EXACT_SHAPES[kind]}'"
+    whole = f"try_cast({value} AS bigint)"
     return f"""CASE WHEN {value} IS NULL THEN 0
-        WHEN {looks("int")} THEN {INT}
-        WHEN {looks("bigint")} THEN if(try_cast({value} AS bigint) BETWEEN -{WHOLE_DOUBLE} AND {WHOLE_DOUBLE}, {EXACT}, {LONG})
-        WHEN {value} rlike r'{EXACT_SHAPES["bigint"]}' THEN {TEXT}
-        WHEN {looks("double")} THEN if({same("double")}, {NUMBER}, {OTHER_NUMBER})
-        WHEN {looks("boolean")} THEN {BOOLEAN} WHEN {looks("date")} THEN {DATE}
-        WHEN {looks("timestamp_ntz")} THEN if({same("timestamp_ntz")}, {TIME}, {OTHER_TIME}) ELSE {TEXT} END"""
+        WHEN {shaped("bigint")} THEN CASE WHEN {whole} BETWEEN -{2**31} AND {2**31 - 1} THEN {INT}
+            WHEN {whole} BETWEEN -{WHOLE_DOUBLE} AND {WHOLE_DOUBLE} THEN {EXACT} WHEN {whole} IS NOT NULL THEN {LONG} ELSE {TEXT} END
+        WHEN {shaped("double")} THEN if({as_text(f"try_cast({value} AS double)", "double")} = {value}, {NUMBER}, {OTHER_NUMBER})
+        WHEN {value} IN ('true', 'false') THEN {BOOLEAN}
+        WHEN {shaped("date")} THEN if(try_cast({value} AS date) IS NULL, {TEXT}, {DATE})
+        WHEN {shaped("timestamp_ntz")} AND try_cast({value} AS timestamp_ntz) IS NOT NULL
+            THEN if(contains({value}, '.') AND endswith({value}, '0'), {OTHER_TIME}, {TIME}) ELSE {TEXT} END"""
 
 
 def column_forms(texts: DataFrame) -> DataFrame:
